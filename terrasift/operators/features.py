@@ -2,8 +2,10 @@
 
 Each split gets its own height baseline, the minimum z over all its rows taken
 before unlabelled rows are dropped. The baseline is a grouped aggregate (one row
-per split, map-side partial minimum) joined back by broadcast, never a window
-over the whole split, which would pull every point of a split into one task.
+per split, map-side partial minimum) whose few values are brought to the driver
+and inlined as literals, so feature derivation stays a narrow projection over
+the scan. It is never a window over the whole split, which would pull every
+point of a split into one task.
 """
 
 from __future__ import annotations
@@ -39,11 +41,23 @@ def with_spectral(points: DataFrame) -> DataFrame:
     return points.withColumns(spectral.spectral_columns())
 
 
+# Distinct split values a point table may hold before baselines stop being inlined.
+MAX_SPLITS = 1000
+
+
 def split_baselines(points: DataFrame, split_col: str = "split") -> DataFrame:
     """Minimum non-NULL z per split, over every row of the split: (split, baseline)."""
     return points.groupBy(split_col).agg(F.min(spectral.coordinates()["z"]).alias("baseline"))
 
 
+def baseline_map(points: DataFrame, split_col: str = "split") -> dict[str, float | None]:
+    """{split: baseline} of `points`, from one aggregate pass; raises on too many splits."""
+    rows = split_baselines(points, split_col).limit(MAX_SPLITS + 1).collect()
+    if len(rows) > MAX_SPLITS:
+        raise ValueError(f"more than {MAX_SPLITS} distinct values in column {split_col}")
+    return {r[split_col]: r["baseline"] for r in rows}
+
+
 def with_relative_height(points: DataFrame, baselines: Mapping[str, float] | DataFrame | None = None,
                          split_col: str = "split") -> DataFrame:
     """Add `z_normalized = z - baseline of the row's split`.
@@ -53,13 +67,14 @@ def with_relative_height(points: DataFrame, baselines: Mapping[str, float] | Dat
     (split, baseline), or None to take each split's own minimum from `points`.
     Requires column `z`.
     """
+    if baselines is None:
+        baselines = baseline_map(points, split_col)
     if isinstance(baselines, Mapping):
         base: Column = F.lit(None).cast("double")
         for split, value in baselines.items():
-            base = F.when(F.col(split_col) == split, F.lit(float(value))).otherwise(base)
+            if value is not None:
+                base = F.when(F.col(split_col) == split, F.lit(float(value))).otherwise(base)
         return points.withColumn("z_normalized", F.col("z") - base)
-    if baselines is None:
-        baselines = split_baselines(points, split_col)
     joined = points.join(bounded_broadcast(baselines), split_col, "left")
     return joined.withColumn("z_normalized", F.col("z") - F.col("baseline")).drop("baseline")
 
