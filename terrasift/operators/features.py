@@ -102,8 +102,9 @@ def point_features(points: DataFrame, baselines: Mapping[str, float] | DataFrame
 
 def relative_height(points: DataFrame) -> DataFrame:
     """Height above the lowest point of the row's split, for every row."""
+    baselines = baseline_map(points)
     base = points.select("tile_id", "split", spectral.coordinates()["z"].alias("z"))
-    return with_relative_height(base).select("tile_id", "split", "z", "z_normalized")
+    return with_relative_height(base, baselines).select("tile_id", "split", "z", "z_normalized")
 
 
 def spectral_features(points: DataFrame) -> DataFrame:

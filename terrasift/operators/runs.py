@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.functions import runs as rf
 from terrasift.operators.joins import bounded_broadcast
+from terrasift.operators.ranking import exact_median
 from terrasift.schema import GRID_PERCENTS, RUN_FIELD_NAMES, SERIES_METRICS
 
 LATEST_COLUMNS = ["config_key", "fraction_pct", "file_name"] + SERIES_METRICS
@@ -125,33 +126,6 @@ def f1_stability(latest: DataFrame) -> DataFrame:
     ).withColumn("spread", F.col("max_f1") - F.col("min_f1"))
 
 
-def exact_median(values: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Exact median of `value` per group, without holding a group in one task.
-
-    Values are range-partitioned by (keys, value), so a large group spreads over
-    many tasks. Each row's rank within its group is its position inside its
-    partition plus the group's rows in earlier partitions; only per-partition
-    group counts (partitions x groups, small) are aggregated separately. The
-    median is the middle row, or the mean of the two middle rows.
-    """
-    keys = list(keys)
-    data = values.select(*keys, value).where(F.col(value).isNotNull())
-    ordered = (data.repartitionByRange(*keys, value).sortWithinPartitions(*keys, value)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id()))
-    ordered = ordered.checkpoint(eager=True)
-    blocks = ordered.groupBy(*keys, "_pid").agg(F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_start"))
-    by_pid = Window.partitionBy(*keys).orderBy("_pid")
-    blocks = (blocks.withColumn("_before", F.coalesce(F.sum("_cnt").over(by_pid.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_n", F.sum("_cnt").over(Window.partitionBy(*keys))))
-    ranked = (ordered.join(bounded_broadcast(blocks.select(*keys, "_pid", "_start", "_before", "_n")), keys + ["_pid"])
-              .withColumn("_rank", F.col("_before") + (F.col("_pos") - F.col("_start")) + 1))
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.floor(F.col("_n") / 2) + 1
-    return (ranked.where((F.col("_rank") == lo) | (F.col("_rank") == hi))
-            .groupBy(*keys).agg(F.avg(value).alias("median")))
-
-
 def run_time_spread(runs: DataFrame) -> DataFrame:
     """Spread of t_overall over distinct repeated runs of each configuration and percent."""
     distinct = with_config(runs.dropDuplicates(RUN_FIELD_NAMES))

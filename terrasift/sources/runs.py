@@ -25,6 +25,12 @@ _JSON_SCHEMA = T.StructType(
 RUN_TABLE_COLUMNS = ["file_name"] + RUN_FIELD_NAMES
 
 
+def run_table_schema() -> T.StructType:
+    """Schema of a run table: file_name, then the 13 run fields."""
+    return T.StructType([T.StructField("file_name", T.StringType())]
+                        + [T.StructField(n, t) for n, t in RUN_FIELDS])
+
+
 def read_run_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
     """(file_name, body, written_at) for every file in `folder` matching `pattern`."""
     return (spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(folder)
