@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from terrasift.session import checkpointed
+
 # Rows a side may have and still be shipped whole to every executor. Summary
 # tables (one row per split, tile file or configuration) stay far below it.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -19,7 +21,7 @@ def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     Above the limit the side is returned as is and the join shuffles, with
     adaptive execution free to split skewed keys.
     """
-    small = small.checkpoint(eager=True)
+    small = checkpointed(small)
     if small.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from terrasift.operators.ranking import rank_within
 from terrasift.operators.tiles_stats import tile_point_stats
 from terrasift.schema import LABEL
-from terrasift.session import read_table
+from terrasift.session import checkpointed, read_table
 from terrasift.sources import tiles as src
 
 # Sample fractions a size curve reports by default.
@@ -50,7 +50,7 @@ def sample_size_curve(spark: SparkSession, root: str, fractions: Sequence[float]
     """
     ranked = rank_within(manifest_of(spark, root), ["split"], ["path"], "rank", "n")
     per_tile = tile_point_stats(read_table(spark, root, "lidar_points"))
-    files = ranked.join(per_tile.drop("split"), "tile_id", "left").checkpoint(eager=True)
+    files = checkpointed(ranked.join(per_tile.drop("split"), "tile_id", "left"))
     curves = []
     for f in fractions:
         chosen = files.where(F.col("rank") <= src.sample_size(F.col("n"), f))
@@ -79,5 +79,5 @@ def sample_class_coverage(spark: SparkSession, root: str, fraction: float = 0.1)
 
 def sampled_split_points(spark: SparkSession, root: str, fraction: float) -> tuple[DataFrame, DataFrame]:
     """(sample, points of the sampled files) for a fraction, with split and the seven point columns."""
-    sample = tile_sample(spark, root, fraction).checkpoint(eager=True)
+    sample = checkpointed(tile_sample(spark, root, fraction))
     return sample, src.sampled_points(read_table(spark, root, "lidar_points"), sample)

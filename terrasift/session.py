@@ -34,6 +34,16 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df` materialised in the shared checkpoint folder, its lineage cut.
+
+    A lost executor then re-reads the checkpoint files instead of recomputing
+    the plan, and later actions on the result never rerun it.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one job's outputs under the shared folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
