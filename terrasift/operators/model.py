@@ -57,14 +57,15 @@ def fit_model(train_features: DataFrame, validate: bool = True, **params) -> Pip
 
     The fit reads its input several times (scaler statistics, class count, split
     candidates, tree levels), so the thirteen model columns are persisted for the
-    duration of the fit and released afterwards.
+    duration of the fit and released afterwards. The label check is the pass
+    that fills the cache, so the training rows are read from the source once.
     """
     features = params.pop("features", FEATURE_COLUMNS)
     rows = train_features.where(features_complete()).select(*features, LABEL)
-    if validate:
-        validate_labels(rows)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if validate:
+            validate_labels(rows)
         return build_pipeline(features, **params).fit(rows)
     finally:
         rows.unpersist()

@@ -45,25 +45,21 @@ def split_scan(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFra
 def sample_size_curve(spark: SparkSession, root: str, fractions: Sequence[float] = CURVE_FRACTIONS) -> DataFrame:
     """Files, points, labelled points and height baseline per (fraction, split).
 
-    Points are aggregated once per tile; each fraction then only filters and sums
-    the file-level table, which is ranked once and checkpointed.
+    Points are aggregated once per tile. The file-level table (one row per tile
+    file) is ranked once and paired with every fraction, so all fractions come
+    from one grouped aggregate over files x fractions rows.
     """
     ranked = rank_within(manifest_of(spark, root), ["split"], ["path"], "rank", "n")
     per_tile = tile_point_stats(read_table(spark, root, "lidar_points"))
-    files = checkpointed(ranked.join(per_tile.drop("split"), "tile_id", "left"))
-    curves = []
-    for f in fractions:
-        chosen = files.where(F.col("rank") <= src.sample_size(F.col("n"), f))
-        curves.append(chosen.groupBy("split").agg(
-            F.count(F.lit(1)).cast("int").alias("tiles"),
-            F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("points"),
-            F.coalesce(F.sum("labelled"), F.lit(0)).cast("bigint").alias("labelled"),
-            F.min("min_z").alias("min_z"))
-            .select(F.lit(float(f)).alias("sample_fraction"), "split", "tiles", "points", "labelled", "min_z"))
-    out = curves[0]
-    for c in curves[1:]:
-        out = out.unionByName(c)
-    return out
+    files = ranked.join(per_tile.drop("split"), "tile_id", "left")
+    grid = F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("sample_fraction")
+    paired = files.select("*", grid)
+    k = src.sample_size(F.col("n"), F.col("sample_fraction"))
+    return (paired.where(F.col("rank") <= k).groupBy("sample_fraction", "split").agg(
+        F.count(F.lit(1)).cast("int").alias("tiles"),
+        F.coalesce(F.sum("points"), F.lit(0)).cast("bigint").alias("points"),
+        F.coalesce(F.sum("labelled"), F.lit(0)).cast("bigint").alias("labelled"),
+        F.min("min_z").alias("min_z")))
 
 
 def sample_class_coverage(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
