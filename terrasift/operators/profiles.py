@@ -146,4 +146,25 @@ def late_returns(points: DataFrame, gap_seconds: float = 86400.0) -> DataFrame:
             .withColumn("late_share", F.col("late") / F.col("points")))
 
 
+def tile_density_skew(points: DataFrame, factor: float = 4.0) -> DataFrame:
+    """Per tile: its points against the exact median tile of its split.
+
+    `pieces` is the number of median-sized parts the tile's points fill
+    (ceil(points / median)); `dense` marks tiles holding more than `factor`
+    times the median, whose per-tile work should be split across tasks rather
+    than given to one. The median is ranked over the per-tile counts by many
+    tasks, so a split with millions of tiles is never sorted in one.
+    """
+    from terrasift.operators.joins import bounded_broadcast
+    from terrasift.operators.ranking import exact_median
+    from terrasift.session import checkpointed
+    counts = checkpointed(points.groupBy("split", "tile_id").agg(F.count(F.lit(1)).alias("points")))
+    medians = exact_median(counts, ["split"], "points").withColumnRenamed("median", "median_points")
+    ratio = F.col("points") / F.col("median_points")
+    return (counts.join(bounded_broadcast(medians), "split")
+            .select("split", "tile_id", "points", "median_points", ratio.alias("ratio"),
+                    F.ceil(ratio).cast("bigint").alias("pieces"),
+                    (F.col("points") > F.lit(factor) * F.col("median_points")).alias("dense")))
+
+
 __all__ = [n for n in dir() if not n.startswith("_")] + ["feature_array", "tile_point_stats"]

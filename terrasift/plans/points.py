@@ -98,6 +98,10 @@ def tile_statistics(spark: SparkSession, root: str) -> DataFrame:
     return profiles.tile_statistics(points_of(spark, root))
 
 
+def tile_density_skew(spark: SparkSession, root: str) -> DataFrame:
+    return profiles.tile_density_skew(points_of(spark, root))
+
+
 def tile_class_shares(spark: SparkSession, root: str) -> DataFrame:
     return profiles.tile_class_shares(points_of(spark, root))
 

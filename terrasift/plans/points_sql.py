@@ -138,6 +138,14 @@ SELECT tile_id, min(split) AS split, count(*) AS points, count(Classification) A
 FROM points GROUP BY tile_id
 """
 
+TILE_DENSITY_SKEW = """
+WITH counts AS (SELECT split, tile_id, count(*) AS points FROM lidar_points GROUP BY split, tile_id),
+medians AS (SELECT split, quantile_cont(points, 0.5) AS median_points FROM counts GROUP BY split)
+SELECT c.split, c.tile_id, c.points, m.median_points, c.points / m.median_points AS ratio,
+       CAST(ceil(c.points / m.median_points) AS BIGINT) AS pieces, c.points > 4 * m.median_points AS dense
+FROM counts c JOIN medians m USING (split)
+"""
+
 TILE_CLASS_SHARES = """
 SELECT tile_id, Classification, count(*) AS points,
        count(*) / sum(count(*)) OVER (PARTITION BY tile_id) AS share

@@ -75,6 +75,22 @@ def test_vectors_skip_rows_missing_a_feature(spark, band_root):
     assert all(len(r["features"]) == 12 and all(v is not None for v in r["features"]) for r in vectors)
 
 
+def test_tile_density_against_the_median_tile(spark, tmp_path):
+    # train: tiles of 1, 2, 3 and 40 points (median 2.5, the mean of the middle two);
+    # test: one tile, its own median.
+    sizes = {("train", 1): 1, ("train", 2): 2, ("train", 3): 3, ("train", 4): 40, ("test", 9): 5}
+    rows = [point(t, split, [float(i), 0.0, 1.0], 2 if i % 2 else None)
+            for (split, t), n in sizes.items() for i in range(n)]
+    root = write_tables(spark, str(tmp_path), points=rows)
+    got = {(r["split"], r["tile_id"]): r for r in points.tile_density_skew(spark, root).collect()}
+    assert set(got) == set(sizes)
+    assert all(got[k]["points"] == n for k, n in sizes.items())
+    assert {r["median_points"] for k, r in got.items() if k[0] == "train"} == {2.5}
+    assert got[("train", 4)]["pieces"] == 16 and got[("train", 4)]["dense"]
+    assert got[("train", 1)]["pieces"] == 1 and not got[("train", 1)]["dense"]
+    assert got[("test", 9)]["ratio"] == 1.0 and not got[("test", 9)]["dense"]
+
+
 def test_empty_split_raises(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), points=[point(1, "train", [0.0, 0.0, 1.0], 2)])
     with pytest.raises(Exception, match="no rows in split test"):
