@@ -12,7 +12,8 @@ from terrasift.operators import features as feat
 from terrasift.operators import metrics
 from terrasift.operators import model as mdl
 from terrasift.plans import points, training
-from terrasift.schema import FEATURE_COLUMNS, LABEL
+from terrasift.schema import FEATURE_COLUMNS, LABEL, RUN_FIELD_NAMES
+from terrasift.sources import runs as run_src
 
 from tables import point, tile_name, tile_row, write_tables
 
@@ -124,6 +125,20 @@ def test_training_appends_a_run_record(spark, trained):
     assert math.isclose(runs[0]["t_total_pipeline"], runs[0]["t_features"] + runs[0]["t_train"])
 
 
+def test_run_record_survives_a_run_file_round_trip(spark, trained, tmp_path):
+    """The appended record, written as a JSON run file, reads back through the
+    strict run-file parser with all 13 fields unchanged."""
+    out, _ = trained
+    table = spark.read.parquet(os.path.join(out, "runs"))
+    folder = str(tmp_path / "run-files")
+    table.select(F.to_json(F.struct(*RUN_FIELD_NAMES))).write.text(folder)
+    back = run_src.run_scan(run_src.read_run_files(spark, folder, "part-*")).collect()
+    before = table.collect()
+    assert len(back) == len(before) == 1
+    for name in RUN_FIELD_NAMES:
+        assert back[0][name] == before[0][name], name
+
+
 def test_saved_model_scores_as_the_run(spark, medium, trained):
     out, row = trained
     saved = training.evaluate_saved(spark, medium, os.path.join(out, "model"), 0.1).first()
