@@ -57,9 +57,9 @@ def running_total(df: DataFrame, order: Sequence[str], value: Column, total: str
 def map_texts(df: DataFrame, column: str, fields: Sequence[StructField],
               prepare: Callable[[], Callable[[str | None], Sequence]],
               drop: Sequence[str] = ()) -> DataFrame:
-    """Add `fields`, computed from the text in `column` by a Python function.
+    """Add `fields`, computed from the text (or id list) in `column` by a Python function.
 
-    `prepare` runs once per task and returns the function, which maps one text to
+    `prepare` runs once per task and returns the function, which maps one value to
     one value per field. Existing columns with a new field's name are replaced;
     those in `drop` are left out.
     """
@@ -81,9 +81,12 @@ def map_texts(df: DataFrame, column: str, fields: Sequence[StructField],
 
 
 def by_bytes(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of at most `SLICE_BYTES` of text, one text at least."""
+    """The batch in slices of at most `SLICE_BYTES` in a column of texts or id lists, one row at least."""
     start = held = 0
-    for i, size in enumerate(pa.compute.binary_length(batch.column(column)).to_pylist()):
+    values = batch.column(column)
+    nested = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
+    sizes = pa.compute.multiply(pa.compute.list_value_length(values), 8) if nested else pa.compute.binary_length(values)
+    for i, size in enumerate(sizes.to_pylist()):
         if i > start and held + (size or 0) > SLICE_BYTES:
             yield batch.slice(start, i - start)
             start, held = i, 0
