@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import os
 from collections.abc import Sequence
 
 import numpy as np
@@ -184,8 +185,14 @@ def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", text: str = "de
     return map_texts(tokens, ids, [StructField(text, StringType())], prepare)
 
 
-def corpus_token_ids(spark: SparkSession, root: str, vocabulary: str) -> DataFrame:
+def default_vocabulary() -> str:
+    """The rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def corpus_token_ids(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its token count and digests of ids and decoded text."""
+    vocabulary = vocabulary or default_vocabulary()
     encoded = encode(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
     return decode(encoded, vocabulary).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),

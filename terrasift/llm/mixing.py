@@ -51,15 +51,15 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
 
 def mix(documents: DataFrame, size: str = "size", source: str = "source", id_column: str = "doc_id",
         weights: tuple[int, ...] = WEIGHTS, repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
-    """(id, source, size, source_size, target, times), one row per row of `documents`.
+    """(doc_id, source, size, source_size, target, times), one row per document.
 
     `times` says how often the mix takes the document; the words taken are as many as
     all documents hold. NULL sizes count as 0, and a document without words is taken
-    once. The order of documents depends on `seed` and their ids, so reruns agree; ids
-    should be unique, and rows equal in id, source and size are told apart arbitrarily.
+    once. The order of documents depends on `seed` and their ids, so reruns agree. Rows
+    equal in id, source and size count as one document.
     """
     rows = stored(documents.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"),
-                                   F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("size")), "sizes")
+                                   F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("size")).distinct(), "sizes")
     targets = stored(source_targets(rows, weights, repeats), "targets")
     shuffled = rows.withColumn("_drawn", F.xxhash64("doc_id", F.lit(seed)))
     queued = running_total(shuffled, ["_drawn", "doc_id", "size"], F.col("size"), "_served", ["source"])

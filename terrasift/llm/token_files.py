@@ -229,8 +229,12 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["doc_id", "start", "ids"])
 
 
-def corpus_token_files(spark: SparkSession, root: str, tokenizer: str) -> DataFrame:
-    """Every document written to token files and read back: its place, token count and checksum."""
+def corpus_token_files(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Every document written to token files and read back: its place, token count and checksum.
+
+    Without `tokenizer`, its definition is taken from the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     manifest = write_token_files(read_table(spark, root, "documents"), tokenizer, work_dir(spark, "token-files"))
     return read_token_files(manifest).select(
         "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
