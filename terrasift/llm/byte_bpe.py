@@ -18,9 +18,11 @@ import base64
 import codecs
 import os
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField
@@ -29,7 +31,7 @@ from terrasift.llm.tables import map_texts
 from terrasift.session import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-STATES = 100_000  # transducer states a task keeps; all are dropped and made anew beyond that
+STATES = 200_000  # transducer states a task keeps; all are dropped and made anew beyond that
 PAIRS = 200_000  # token pairs whose compatibility it remembers, likewise
 PIECES = 600_000  # encoded pieces it remembers, likewise
 
@@ -37,10 +39,9 @@ PIECES = 600_000  # encoded pieces it remembers, likewise
 class Vocabulary:
     """Tokens and merge ranks, read from lines of `<base64 token> <rank>`."""
 
-    def __init__(self, lines: Sequence[bytes]):
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line)}
+    def __init__(self, lines: str):
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, lines.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.longest = max(map(len, self.ranks))
         self.pairs: dict[tuple[bytes, bytes], bool] = {}
 
     def merged(self, piece: bytes) -> list[bytes]:
@@ -72,8 +73,8 @@ class Vocabulary:
 class Encoder:
     """Encodes pieces with a transducer whose states are made on demand.
 
-    A state is (tail, lasts): the bytes since the first open place, and for each place
-    in them the last token of the prefix that ends there, or None if it is closed.
+    A state is (tail, places): the bytes since the first open place, and for each open
+    place how many bytes before the tail's end it lies and the last token up to it.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -84,7 +85,7 @@ class Encoder:
         self._restart()
 
     def _restart(self) -> None:
-        self.states = [(b"", (b"",))]
+        self.states = [(b"", ((0, b""),))]
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, int, bool]] = {}
 
@@ -129,18 +130,20 @@ class Encoder:
 
     def _step(self, state: int, byte: int) -> tuple[int, int, bool]:
         """Make the transition of `state` on `byte`: next state, last token, whether all before is settled."""
-        tail, lasts = self.states[state]
+        tail, places = self.states[state]
         tail += bytes([byte])
-        ranks, compatible = self.vocabulary.ranks, self.vocabulary.compatible
-        last = next(tail[i:] for i, left in enumerate(lasts)
-                    if left is not None and tail[i:] in ranks and compatible(left, tail[i:]))
-        lasts = [left if left is not None and tail[i:] in self.prefixes else None for i, left in enumerate(lasts)]
-        first = next((i for i, left in enumerate(lasts) if left is not None), len(lasts))
-        rest = tail[first:], (*lasts[first:], last)
+        vocabulary, last, still = self.vocabulary, None, []
+        for back, left in places:
+            token = tail[-back - 1:]
+            if last is None and token in vocabulary.ranks and vocabulary.compatible(left, token):
+                last = token
+            if token in self.prefixes:
+                still.append((back + 1, left))
+        rest = tail[-still[0][0]:] if still else b"", (*still, (0, last))
         number = self.numbers.setdefault(rest, len(self.states))
         if number == len(self.states):
             self.states.append(rest)
-        step = self.steps[state << 8 | byte] = number, ranks[last], first == len(lasts)
+        step = self.steps[state << 8 | byte] = number, vocabulary.ranks[last], not still
         return step
 
 
@@ -158,31 +161,42 @@ class Decoder:
         return "".join([*parts, machine.decode(b"", final=True)])
 
 
-def read_vocabulary(spark: SparkSession, path: str) -> list[bytes]:
-    """The lines of a rank file, by any path that Spark reads. A vocabulary is a few MB at most."""
-    return [row[0].encode() for row in spark.read.text(path).collect()]
+@lru_cache(maxsize=1)
+def coder(lines: str) -> tuple[Encoder, Decoder]:
+    """The encoder and decoder of a vocabulary, kept by a Python worker from task to task."""
+    vocabulary = Vocabulary(lines)
+    return Encoder(vocabulary), Decoder(vocabulary)
 
 
-def encode(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Add `ids`, the token ids of each whole text, without special tokens. NULL and empty texts have none."""
-    lines = documents.sparkSession.sparkContext.broadcast(read_vocabulary(documents.sparkSession, vocabulary))
+def _shared(spark: SparkSession, path: str) -> Broadcast[str]:
+    """A rank file, read from any path that Spark reads. It is a few MB at most."""
+    return spark.sparkContext.broadcast(spark.read.text(path, wholetext=True).first()[0])
+
+
+def encode(documents: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids", decoded: str | None = None) -> DataFrame:
+    """Add `ids`, the token ids of each whole text, without special tokens. NULL and empty texts have none.
+
+    With `decoded`, also add a column of that name, the text decoded from the ids again.
+    """
+    lines = _shared(documents.sparkSession, vocabulary)
+    fields = [StructField(ids, ArrayType(IntegerType(), False))] + ([StructField(decoded, StringType())] if decoded else [])
 
     def prepare():
-        encoder = Encoder(Vocabulary(lines.value))
-        return lambda value: (encoder.encode(value),)
+        encoder, decoder = coder(lines.value)
 
-    return map_texts(documents, text, [StructField(ids, ArrayType(IntegerType(), False))], prepare)
+        def convert(value: str | None) -> tuple:
+            found = encoder.encode(value)
+            return (found, decoder.decode(found.tolist())) if decoded else (found,)
+        return convert
+
+    return map_texts(documents, text, fields, prepare)
 
 
 def decode(tokens: DataFrame, vocabulary: str, ids: str = "ids", text: str = "decoded") -> DataFrame:
     """Add `text`, decoded from the array column `ids`; NULL ids decode to an empty text."""
-    lines = tokens.sparkSession.sparkContext.broadcast(read_vocabulary(tokens.sparkSession, vocabulary))
-
-    def prepare():
-        decoder = Decoder(Vocabulary(lines.value))
-        return lambda value: (decoder.decode(value or []),)
-
-    return map_texts(tokens, ids, [StructField(text, StringType())], prepare)
+    lines = _shared(tokens.sparkSession, vocabulary)
+    return map_texts(tokens, ids, [StructField(text, StringType())],
+                     lambda: lambda value, decoder=coder(lines.value)[1]: (decoder.decode(value or []),))
 
 
 def default_vocabulary() -> str:
@@ -193,8 +207,8 @@ def default_vocabulary() -> str:
 def corpus_token_ids(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
     """Every document encoded and decoded again: its token count and digests of ids and decoded text."""
     vocabulary = vocabulary or default_vocabulary()
-    encoded = encode(read_table(spark, root, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
+    documents = read_table(spark, root, "documents").select("doc_id", "text")
+    return encode(documents, vocabulary, decoded="decoded").select(
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

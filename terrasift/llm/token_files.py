@@ -19,6 +19,7 @@ import struct
 import unicodedata
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,12 @@ def _plain(text: str) -> bool:
     return unicodedata.is_normalized("NFC", text) and "\u0130" not in text
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of a tokenizer, kept by a Python worker from task to task."""
+    return WordEncoder(definition)
+
+
 class PlaneWriter:
     """Writes one token file; ids are buffered up to one block."""
 
@@ -172,7 +179,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, id_colu
     end = struct.pack("<I", end_id)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer, part, files = WordEncoder(definition.value), None, TaskContext.get().partitionId(), []
+        encoder, writer, part, files = word_encoder(definition.value), None, TaskContext.get().partitionId(), []
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         for batch in batches:
