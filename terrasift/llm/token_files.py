@@ -38,7 +38,7 @@ MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 18  # ids in one block
 FILE_IDS = 1 << 25  # a file ends with the document that reaches so many ids
 END_ID = 1
-WORDS = 600_000  # encoded words a task remembers; all are dropped beyond that
+WORDS = 800_000  # encoded words and runs a worker remembers; all are dropped beyond that
 PARTS = regex.compile(r"'?\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")
 
 MANIFEST = "part int, number int, path string, n_docs bigint, n_ids bigint"
@@ -81,15 +81,18 @@ class WordEncoder:
 
     def _words(self, words: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each word."""
-        split = [[word] if word.isalpha() else PARTS.findall(word) for word in words]
         if len(self.known) > WORDS:
             self.known.clear()
-        new = list({part for parts in split for part in parts}.difference(self.known))
+        known = self.known
+        split = {word: PARTS.findall(word) for word in words if word not in known}
+        new = list({part for parts in split.values() for part in parts}.difference(known))
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             for part, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(made.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in split]
+                known[part] = np.array(made.ids, "<u4").tobytes()
+        for word, parts in split.items():
+            known[word] = b"".join([known[part] for part in parts])
+        return [known[word] for word in words]
 
 
 def _plain(text: str) -> bool:
