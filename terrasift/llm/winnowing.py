@@ -72,7 +72,7 @@ def with_next(rows: DataFrame, order: str, columns: dict[str, str]) -> DataFrame
     spark = rows.sparkSession
     ranges = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select(order)
-    cuts = keys.select(F.percentile_approx(order, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
+    cuts = keys.select(F.percentile_approx(order, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or [0]
     splits = [-float("inf"), *sorted({float(cut) for cut in cuts}), float("inf")]
     placed = Bucketizer(splits=splits, inputCol="_at", outputCol="_range", handleInvalid="keep")
 
