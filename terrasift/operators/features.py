@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from terrasift.functions import spectral
-from terrasift.operators.joins import bounded_broadcast
+from terrasift.operators.joins import sized
 from terrasift.schema import BANDS, FEATURE_COLUMNS, LABEL, POINT_COLUMNS
 
 
@@ -41,8 +41,8 @@ def with_spectral(points: DataFrame) -> DataFrame:
     return points.withColumns(spectral.spectral_columns())
 
 
-# Distinct split values a point table may hold before baselines stop being inlined.
-MAX_SPLITS = 1000
+# Splits whose baselines are written into the plan as constants; more are joined as a table.
+INLINED_SPLITS = 100
 
 
 def split_baselines(points: DataFrame, split_col: str = "split") -> DataFrame:
@@ -50,11 +50,13 @@ def split_baselines(points: DataFrame, split_col: str = "split") -> DataFrame:
     return points.groupBy(split_col).agg(F.min(spectral.coordinates()["z"]).alias("baseline"))
 
 
-def baseline_map(points: DataFrame, split_col: str = "split") -> dict[str, float | None]:
-    """{split: baseline} of `points`, from one aggregate pass; raises on too many splits."""
-    rows = split_baselines(points, split_col).limit(MAX_SPLITS + 1).collect()
-    if len(rows) > MAX_SPLITS:
-        raise ValueError(f"more than {MAX_SPLITS} distinct values in column {split_col}")
+def baseline_map(points: DataFrame, split_col: str = "split") -> dict[str, float | None] | DataFrame:
+    """The baseline of each split of `points`, from one aggregate pass: {split: baseline}
+    for a few splits, a table of (split, baseline) for many."""
+    baselines = sized(split_baselines(points, split_col))
+    rows = baselines.limit(INLINED_SPLITS + 1).collect()
+    if len(rows) > INLINED_SPLITS:
+        return baselines
     return {r[split_col]: r["baseline"] for r in rows}
 
 
@@ -75,7 +77,7 @@ def with_relative_height(points: DataFrame, baselines: Mapping[str, float] | Dat
             if value is not None:
                 base = F.when(F.col(split_col) == split, F.lit(float(value))).otherwise(base)
         return points.withColumn("z_normalized", F.col("z") - base)
-    joined = points.join(bounded_broadcast(baselines), split_col, "left")
+    joined = points.join(sized(baselines), split_col, "left")
     return joined.withColumn("z_normalized", F.col("z") - F.col("baseline")).drop("baseline")
 
 

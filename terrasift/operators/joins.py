@@ -1,27 +1,18 @@
-"""Joins against a side whose size is checked before it is broadcast."""
+"""Small sides of joins, written out so that their size is known."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from terrasift.session import checkpointed
+from terrasift.session import work_dir
 
-# Rows a side may have and still be shipped whole to every executor. Summary
-# tables (one row per split, tile file or configuration) stay far below it.
-BROADCAST_ROW_LIMIT = 2_000_000
 
+def sized(small: DataFrame) -> DataFrame:
+    """`small` written once to the shared folder and read back.
 
-def bounded_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Materialise `small` once in the shared checkpoint folder and mark it for
-    broadcast only when it holds at most `max_rows` rows.
-
-    Checkpointing cuts the side's lineage, so the size check does not run its
-    plan twice and a lost executor re-reads files instead of recomputing it.
-    Above the limit the side is returned as is and the join shuffles, with
-    adaptive execution free to split skewed keys.
+    Spark then knows how many bytes it holds, and broadcasts or shuffles it by its own
+    limit. A lost executor re-reads the files instead of recomputing the plan.
     """
-    small = checkpointed(small)
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(small)
-    return small
+    path = work_dir(small.sparkSession, "side")
+    small.write.parquet(path)
+    return small.sparkSession.read.schema(small.schema).parquet(path)

@@ -138,10 +138,10 @@ def approx_distinct_points(points: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def late_returns(points: DataFrame, gap_seconds: float = 86400.0) -> DataFrame:
     """Per tile: rows acquired more than `gap_seconds` after the tile's first return."""
-    from terrasift.operators.joins import bounded_broadcast
+    from terrasift.operators.joins import sized
     starts = points.groupBy("tile_id").agg(F.min("gps_time").alias("start"))
     late = F.col("gps_time") > F.col("start") + F.lit(gap_seconds)
-    return (points.select("tile_id", "gps_time").join(bounded_broadcast(starts), "tile_id")
+    return (points.select("tile_id", "gps_time").join(sized(starts), "tile_id")
             .groupBy("tile_id").agg(F.count(F.lit(1)).alias("points"), F.count(F.when(late, 1)).alias("late"))
             .withColumn("late_share", F.col("late") / F.col("points")))
 
@@ -155,13 +155,13 @@ def tile_density_skew(points: DataFrame, factor: float = 4.0) -> DataFrame:
     than given to one. The median is ranked over the per-tile counts by many
     tasks, so a split with millions of tiles is never sorted in one.
     """
-    from terrasift.operators.joins import bounded_broadcast
+    from terrasift.operators.joins import sized
     from terrasift.operators.ranking import exact_median
     from terrasift.session import checkpointed
     counts = checkpointed(points.groupBy("split", "tile_id").agg(F.count(F.lit(1)).alias("points")))
-    medians = exact_median(counts, ["split"], "points").withColumnRenamed("median", "median_points")
+    medians = exact_median(counts, ["split"], "points", ["tile_id"]).withColumnRenamed("median", "median_points")
     ratio = F.col("points") / F.col("median_points")
-    return (counts.join(bounded_broadcast(medians), "split")
+    return (counts.join(sized(medians), "split")
             .select("split", "tile_id", "points", "median_points", ratio.alias("ratio"),
                     F.ceil(ratio).cast("bigint").alias("pieces"),
                     (F.col("points") > F.lit(factor) * F.col("median_points")).alias("dense")))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrasift.functions import runs as rf
-from terrasift.operators.joins import bounded_broadcast
+from terrasift.operators.joins import sized
 from terrasift.operators.ranking import exact_median
 from terrasift.schema import GRID_PERCENTS, RUN_FIELD_NAMES, SERIES_METRICS
 
@@ -83,7 +83,7 @@ def config_labels(keys: DataFrame, names: DataFrame) -> DataFrame:
 
 def label_configs(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Add `label` to rows carrying config_key: exact match in the name table, else the key."""
-    table = bounded_broadcast(names.select("config_key", F.col("label").alias("_label")))
+    table = sized(names.select("config_key", F.col("label").alias("_label")))
     return (rows.join(table, "config_key", "left")
             .withColumn("label", F.coalesce(F.col("_label"), F.col("config_key"))).drop("_label"))
 

@@ -51,7 +51,9 @@ def sample_size_curve(spark: SparkSession, root: str, fractions: Sequence[float]
     """
     ranked = rank_within(manifest_of(spark, root), ["split"], ["path"], "rank", "n")
     per_tile = tile_point_stats(read_table(spark, root, "lidar_points"))
-    files = ranked.join(per_tile.drop("split"), "tile_id", "left")
+    per_tile = per_tile.groupBy("tile_id").agg(F.sum("points").alias("points"), F.sum("labelled").alias("labelled"),
+                                               F.min("min_z").alias("min_z"))
+    files = ranked.join(per_tile, "tile_id", "left")
     grid = F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("sample_fraction")
     paired = files.select("*", grid)
     k = src.sample_size(F.col("n"), F.col("sample_fraction"))

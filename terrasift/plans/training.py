@@ -10,6 +10,7 @@ so feature derivation is a narrow projection fused into the scan.
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 from datetime import datetime
@@ -134,24 +135,25 @@ def _split_load(points: DataFrame) -> dict[str, tuple[int, float | None]]:
     return got
 
 
-def _cluster_shape(spark: SparkSession) -> tuple[int | None, int | None, int | None]:
-    """Requested executors, cores per executor and memory per executor in GB, where set."""
-    conf = spark.sparkContext.getConf()
+def cluster_shape(spark: SparkSession) -> tuple[int, int, int]:
+    """Executors, cores per executor and memory per executor in whole GB (1 at least) of the session.
+
+    A local session is one executor with the driver's cores and memory.
+    """
+    context, conf = spark.sparkContext, spark.sparkContext.getConf()
+    local = context.master.startswith("local") and not context.master.startswith("local-cluster")
+    executors = 1 if local else int(conf.get("spark.executor.instances", "0")) or max(
+        1, context._jsc.sc().getExecutorMemoryStatus().size() - 1)
+    cores = context.defaultParallelism if local else int(conf.get("spark.executor.cores", "0")) or max(
+        1, context.defaultParallelism // executors)
+    memory = conf.get("spark.driver.memory" if local else "spark.executor.memory", "1g")
+    return executors, cores, max(1, round(memory_gb(memory)))
 
-    def num(key):
-        value = conf.get(key, None)
-        try:
-            return int(value) if value is not None else None
-        except ValueError:
-            return None
 
-    memory = conf.get("spark.executor.memory", None)
-    gb = None
-    if memory:
-        digits = "".join(ch for ch in memory if ch.isdigit())
-        unit = memory.strip()[-1].lower()
-        gb = int(digits) // 1024 if unit == "m" and digits else (int(digits) if digits else None)
-    return num("spark.executor.instances"), num("spark.executor.cores"), gb
+def memory_gb(setting: str) -> float:
+    """GB in a memory setting such as `4g`, `512m` or `1t`; a bare number counts MB."""
+    number, unit = re.fullmatch(r"\s*(\d+)\s*([kmgtp]?)b?\s*", setting.lower()).groups()
+    return int(number) * 1024.0 ** ("kmgtp".index(unit or "m") - 2)
 
 
 def train_and_evaluate(spark: SparkSession, root: str, fraction: float = 0.1, output: str | None = None,
@@ -186,7 +188,7 @@ def train_and_evaluate(spark: SparkSession, root: str, fraction: float = 0.1, ou
     mdl.save_model(model, os.path.join(output, "model"))
     t_overall = time.time() - started
 
-    executors, cores, memory = _cluster_shape(spark)
+    executors, cores, memory = cluster_shape(spark)
     record = {
         "start_time": start_text, "data_path": root, "sample_fraction": float(fraction),
         "num_executors": executors, "executor_cores": cores, "executor_memory_gb": memory,
@@ -194,7 +196,7 @@ def train_and_evaluate(spark: SparkSession, root: str, fraction: float = 0.1, ou
         "t_load": t_load, "t_features": t_features, "t_train": t_train,
         "t_total_pipeline": t_features + t_train, "t_overall": t_overall,
     }
-    name = f"metrics_f{fraction:.2f}_x{executors}_e{cores}_{uuid.uuid4().hex[:16]}.json"
+    name = f"run-{start_text:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}.json"
     run_src.append_runs(spark.createDataFrame([Row(file_name=name, **{k: record[k] for k in RUN_FIELD_NAMES})],
                                               run_src.run_table_schema()), run_table)
     return spark.createDataFrame([(int(load["train"][0]), int(score["points"] or 0), score["f1_score"])],

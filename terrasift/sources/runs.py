@@ -2,8 +2,8 @@
 
 Files arrive as (file_name, body, written_at) rows, either from a catalogued
 table or from `read_run_files`, which reads a folder of JSON files whole through
-Spark's text source. Parsing is `from_json` with a corrupt-record column, so a
-body that is not one JSON object is detected per row without Python.
+Spark's text source. A body must be one JSON object and nothing else; its fields are
+read one by one, so a field of an odd type never spoils the others.
 """
 
 from __future__ import annotations
@@ -14,14 +14,6 @@ from pyspark.sql import types as T
 
 from terrasift.schema import CONFIG_FIELDS, RUN_FIELD_NAMES, RUN_FIELDS
 
-CORRUPT = "_corrupt_record"
-
-# Types as they appear in the JSON text; start_time is text without a zone.
-_JSON_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType() if n == "start_time" else t) for n, t in RUN_FIELDS]
-    + [T.StructField(CORRUPT, T.StringType())]
-)
-
 RUN_TABLE_COLUMNS = ["file_name"] + RUN_FIELD_NAMES
 
 
@@ -42,13 +34,19 @@ def read_run_files(spark: SparkSession, folder: str, pattern: str = "*.json") ->
 def parse_runs(files: DataFrame) -> DataFrame:
     """Parse each body. Adds the 13 run fields (absent or null keys as NULL, extra
     keys ignored, start_time as a zone-less timestamp) and `malformed`, true when
-    the body is not one JSON object of the expected field types."""
-    rec = F.from_json(F.col("body"), _JSON_SCHEMA,
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    parsed = files.withColumn("_rec", rec)
-    malformed = F.col("_rec").isNull() | F.col(f"_rec.{CORRUPT}").isNotNull()
-    fields = {n: F.col(f"_rec.{n}") for n in RUN_FIELD_NAMES}
-    fields["start_time"] = F.expr("try_cast(_rec.start_time AS TIMESTAMP_NTZ)")
+    the body is not exactly one JSON object. A value that doesn't fit its field is NULL.
+
+    The JSON reader stops after the first value, so a body counts only if it is valid
+    both as the sole element of a list and as the sole value of an object.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"r":'), "body", F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    parsed = files.withColumn("_rec", inside)
+    kind = F.schema_of_variant(F.try_variant_get("_rec", "$.r", "variant"))
+    malformed = F.col("_rec").isNull() | listed.isNull() | ~F.coalesce(kind.startswith("OBJECT"), F.lit(False))
+    fields = {n: F.try_variant_get("_rec", f"$.r.{n}", "string" if n == "start_time" else t.simpleString())
+              for n, t in RUN_FIELDS}
+    fields["start_time"] = fields["start_time"].try_cast("timestamp_ntz")
     out = parsed.withColumns({"malformed": malformed})
     out = out.withColumns({n: F.when(~F.col("malformed"), c) for n, c in fields.items()})
     return out.drop("_rec")

@@ -225,3 +225,25 @@ def test_fraction_pct_rounds_half_up(spark, tmp_path):
     root = write_tables(spark, str(tmp_path), run_files=files)
     got = sorted((r["sample_fraction"], r["fraction_pct"]) for r in runs.fraction_pct(spark, root).collect())
     assert got == [(0.005, 1), (0.025, 3), (0.125, 13), (0.145, 14)]
+
+
+def test_a_run_file_holds_exactly_one_json_object(spark):
+    from terrasift.sources import runs
+    good = '{"num_executors": "8", "record_count": 5.0, "f1_score": 0.5}'
+    bad = [good + good, good + " trailing", good + "}", good.replace('"', "'"), f"[{good}]", "", "7", good[:-1], f"{good},{good}", None]
+    files = spark.createDataFrame([(str(i), body) for i, body in enumerate([good, *bad])], "file_name string, body string")
+    rows = {r.file_name: r for r in runs.parse_runs(files).collect()}
+    assert not rows["0"].malformed and (rows["0"].num_executors, rows["0"].record_count) == (8, 5)
+    assert all(rows[str(i + 1)].malformed for i in range(len(bad)))
+
+
+def test_memory_settings_in_gb():
+    from terrasift.plans.training import memory_gb
+    assert [memory_gb(s) for s in ("4g", "4096", "512m", "1t", "2GB")] == [4, 4, 0.5, 1024, 2]
+
+
+def test_sampled_points_follow_the_file_not_the_row(spark):
+    from terrasift.sources.tiles import sampled_points
+    points = spark.createDataFrame([(1, "train"), (1, "test"), (2, "test"), (None, "train")], "tile_id bigint, split string")
+    sample = spark.createDataFrame([("train", 1), ("test", None)], "split string, tile_id bigint")
+    assert [tuple(r) for r in sampled_points(points, sample, ["split", "tile_id"]).collect()] == [("train", 1)] * 2
