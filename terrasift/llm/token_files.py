@@ -38,7 +38,7 @@ MAGIC = b"IDPLANE1"
 BLOCK_IDS = 1 << 18  # ids in one block
 FILE_IDS = 1 << 25  # a file ends with the document that reaches so many ids
 END_ID = 1
-WORDS = 800_000  # encoded words and runs a worker remembers; all are dropped beyond that
+WORDS = 550_000  # encoded words and runs a worker remembers; all are dropped beyond that
 PARTS = regex.compile(r"'?\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")
 
 MANIFEST = "part int, number int, path string, n_docs bigint, n_ids bigint"
@@ -72,7 +72,7 @@ class WordEncoder:
         runs = sizes[places]
         ends = np.concatenate([[0], np.cumsum(runs)])
         all_ids = np.frombuffer(b"".join(ids), "<u4")
-        all_ids = all_ids[np.repeat(starts[places] - ends[:-1], runs) + np.arange(ends[-1])]
+        all_ids = all_ids[np.repeat((starts[places] - ends[:-1]).astype(np.int32), runs) + np.arange(ends[-1], dtype=np.int32)]
         cuts = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
         found = [all_ids[a:b] for a, b in zip(cuts, cuts[1:])]
         for i in np.flatnonzero(~np.array(plain, bool)):
