@@ -50,9 +50,15 @@ def pattern_spans(text: str) -> list[Span]:
 
 
 def other_strings(text: str, spans: list[Span]) -> list[Span]:
-    """Long strings outside the given spans."""
-    return [Span("format", *m.span()) for m in CANDIDATE.finditer(text)
-            if not any(s.start < m.end() and m.start() < s.end for s in spans)]
+    """Long strings outside the given spans, which come by start."""
+    found, at, covered = [], 0, 0  # spans before `at` start before the string's end; `covered` is their farthest end
+    for match in CANDIDATE.finditer(text):
+        while at < len(spans) and spans[at].start < match.end():
+            covered = max(covered, spans[at].end)
+            at += 1
+        if covered <= match.start():
+            found.append(Span("format", *match.span()))
+    return found
 
 
 def secret_spans(text: str, formats: Formats) -> list[Span]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -80,7 +81,7 @@ def figures(stems: frozenset[str]) -> Callable[[str | None], tuple[float, ...]]:
                 hits.append(at)
             elif plain in YOU:
                 addressed.append(at)
-        near = sum(any(abs(hit - at) <= NEAR for at in addressed) for hit in hits[:1000]) if addressed else 0
+        near = sum(bisect_left(addressed, hit - NEAR) < bisect_right(addressed, hit + NEAR) for hit in hits)
         letters = sum(map(str.isupper, text)) / len(text)
         marks = (text.count("!") + text.count("?") + text.count("*")) / len(text)
         count = len(spoken)
