@@ -18,6 +18,7 @@ import os
 import struct
 import unicodedata
 import uuid
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -62,8 +63,10 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for NULL."""
-        plain = [text is None or _plain(text) for text in texts.to_pylist()]
-        words = pc.ascii_split_whitespace(pc.ascii_lower(pc.if_else(pa.array(plain), texts, None).fill_null("")))
+        values = texts.to_pylist()
+        plain = [text is None or _plain(text) for text in values]
+        known = pa.array([text if text and ok else "" for text, ok in zip(values, plain)], pa.string())
+        words = pc.ascii_split_whitespace(pc.ascii_lower(known))
         distinct = words.flatten().dictionary_encode()
         ids = self._words(distinct.dictionary.to_pylist())
         sizes = np.array([len(i) // 4 for i in ids], np.int64)
@@ -76,7 +79,7 @@ class WordEncoder:
         cuts = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
         found = [all_ids[a:b] for a, b in zip(cuts, cuts[1:])]
         for i in np.flatnonzero(~np.array(plain, bool)):
-            found[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, "<u4")
+            found[i] = np.array(self.tokenizer.encode(values[i], add_special_tokens=False).ids, "<u4")
         return found
 
     def _words(self, words: list[str]) -> list[bytes]:
@@ -84,12 +87,14 @@ class WordEncoder:
         if len(self.known) > WORDS:
             self.known.clear()
         known = self.known
-        split = {word: PARTS.findall(word) for word in words if word not in known}
-        new = list({part for parts in split.values() for part in parts}.difference(known))
+        unseen = [word for word in words if word not in known]
+        split = {word: PARTS.findall(word) for word in unseen if not word.isalpha()}
+        new = {part for parts in split.values() for part in parts}.difference(known)
+        new = list(new.union(filter(str.isalpha, unseen)))
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             for part, made in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[part] = np.array(made.ids, "<u4").tobytes()
+                known[part] = array("I", made.ids).tobytes()
         for word, parts in split.items():
             known[word] = b"".join([known[part] for part in parts])
         return [known[word] for word in words]

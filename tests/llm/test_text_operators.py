@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -57,6 +58,16 @@ def test_token_files_keep_order_and_ids(spark, scratch, monkeypatch):
     assert token_files.read_token_files(empty).count() == 0
 
 
+def test_words_are_encoded_alike_in_slices_of_a_batch():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        encoder = token_files.WordEncoder(file.read())
+    texts = pa.array([text for text in odd_texts() + [prose(i, 50) for i in range(200)]])
+    for start in range(0, len(texts), 30):
+        part = texts.slice(start, 30)
+        expected = [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in part.to_pylist()]
+        assert [ids.tolist() for ids in encoder.encode(part)] == expected
+
+
 def test_text_figures_equal_a_plain_count(spark):
     texts = odd_texts() + ["same line\nsame line\n\n\nother | $5"]
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
