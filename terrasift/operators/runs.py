@@ -186,8 +186,8 @@ def run_consistency(runs: DataFrame) -> DataFrame:
     positive_ok = F.lit(True)
     for name in ["record_count", "t_load", "t_features", "t_train", "t_total_pipeline", "t_overall"]:
         positive_ok = positive_ok & (F.col(name) > 0)
-    # AND over comparisons is NULL only when no operand is false; the contract wants NULL
-    # whenever any operand is NULL, so guard explicitly.
+    # AND over comparisons is NULL only when no operand is false; a check with a missing
+    # operand is to be NULL in any case.
     all_present = F.lit(True)
     for name in ["record_count", "t_load", "t_features", "t_train", "t_total_pipeline", "t_overall"]:
         all_present = all_present & F.col(name).isNotNull()

@@ -164,7 +164,7 @@ def point_validation(spark: SparkSession, root: str, output: str | None = None)
     """
     output = output or work_dir(spark, "point-validation")
     checked = quality.with_reasons(points_of(spark, root)).withColumn("quarantined", F.size("reasons") > 0)
-    checked.write.mode("overwrite").partitionBy("quarantined").parquet(output)
+    checked.write.partitionBy("quarantined").parquet(output)
     return quality.validation_counts(spark.read.parquet(output))
 
 
@@ -172,7 +172,7 @@ def dedup_points(spark: SparkSession, root: str, output: str | None = None) -> D
     """Write the points without exact repeats and report rows in and out per tile."""
     output = output or work_dir(spark, "dedup-points")
     points = points_of(spark, root)
-    quality.distinct_rows(points).write.mode("overwrite").parquet(output)
+    quality.distinct_rows(points).write.parquet(output)
     return quality.dedup_counts(points, spark.read.parquet(output))
 
 

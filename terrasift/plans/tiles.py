@@ -36,10 +36,13 @@ def tile_sample(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFr
     return src.tile_sample(manifest_of(spark, root), fraction)
 
 
-def split_scan(spark: SparkSession, root: str, fraction: float = 0.1) -> DataFrame:
-    """(split, tiles, points) read by the sample; raises when a split's sample has no rows."""
-    sample = tile_sample(spark, root, fraction)
-    return src.split_scan(read_table(spark, root, "lidar_points"), sample)
+def split_scan(spark: SparkSession, root: str, fraction: float = 0.1, folder: str | None = None) -> DataFrame:
+    """(split, tiles, points) read by the sample; raises when a split's sample has no rows.
+
+    With `folder`, the tile files under it are sampled and read instead of the tables under `root`.
+    """
+    sample, points = sampled_split_points(spark, root, fraction, folder)
+    return src.split_scan(points, sample)
 
 
 def sample_size_curve(spark: SparkSession, root: str, fractions: Sequence[float] = CURVE_FRACTIONS) -> DataFrame:
@@ -75,7 +78,21 @@ def sample_class_coverage(spark: SparkSession, root: str, fraction: float = 0.1)
     return counts.withColumn("unseen", (F.col("train_points") == 0) & (F.col("test_points") > 0))
 
 
-def sampled_split_points(spark: SparkSession, root: str, fraction: float) -> tuple[DataFrame, DataFrame]:
-    """(sample, points of the sampled files) for a fraction, with split and the seven point columns."""
-    sample = checkpointed(tile_sample(spark, root, fraction))
+def sampled_files(spark: SparkSession, root: str, fraction: float, folder: str | None = None) -> DataFrame:
+    """The file sample of the listing under `root` or, with `folder`, of the tile files under it."""
+    if folder is None:
+        return tile_sample(spark, root, fraction)
+    return src.tile_sample(src.tile_manifest(src.list_tile_files(spark, folder)), fraction)
+
+
+def sampled_split_points(spark: SparkSession, root: str, fraction: float,
+                         folder: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(sample, points of the sampled files) for a fraction, with split and the seven point columns.
+
+    The listing and the points are the tables under `root`. With `folder`, its `train/` and
+    `test/` folders are listed instead, and only the sampled tile files are read.
+    """
+    sample = checkpointed(sampled_files(spark, root, fraction, folder))
+    if folder is not None:
+        return sample, src.read_sample(spark, sample)
     return sample, src.sampled_points(read_table(spark, root, "lidar_points"), sample)

@@ -15,7 +15,7 @@ import time
 import uuid
 from datetime import datetime
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark import StorageLevel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -28,7 +28,7 @@ from terrasift.operators import model as mdl
 from terrasift.schema import FEATURE_COLUMNS, LABEL, RUN_FIELD_NAMES, SPLITS
 from terrasift.session import read_table, work_dir
 from terrasift.sources import runs as run_src
-from terrasift.plans.tiles import sampled_split_points
+from terrasift.plans.tiles import sampled_files, sampled_split_points
 
 # Sample fractions of the standard scaling experiment.
 EXPERIMENT_FRACTIONS = (0.01, 0.05, 0.1)
@@ -39,9 +39,12 @@ def whole_features(spark: SparkSession, root: str) -> DataFrame:
     return feat.point_features(read_table(spark, root, "lidar_points"))
 
 
-def fit_whole_train(spark: SparkSession, root: str):
-    """(model, feature table): the pipeline fitted on every training point."""
+def fit_whole_train(spark: SparkSession, root: str, model_path: str | None = None):
+    """(model, feature table): the pipeline fitted on every training point, or the saved
+    one at `model_path`, which is never refitted."""
     features = whole_features(spark, root)
+    if model_path is not None:
+        return mdl.load_model(model_path), features
     return mdl.fit_model(features.where(F.col("split") == "train")), features
 
 
@@ -56,14 +59,13 @@ def scaled_features(spark: SparkSession, root: str) -> DataFrame:
 def forest_fit(spark: SparkSession, root: str) -> DataFrame:
     """Fit the forest alone on scaled training vectors and describe it."""
     train = feat.feature_vectors(whole_features(spark, root)).where(F.col("split") == "train")
-    mdl.validate_labels(train)
-    vectors = train.select(LABEL, array_to_vector("features").alias("features"))
-    scaled = (StandardScaler(inputCol="features", outputCol="scaled_features", withMean=False, withStd=True)
-              .fit(vectors).transform(vectors)).select(LABEL, "scaled_features").persist()
+    vectors = train.select(LABEL, array_to_vector("features").alias("features")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        forest = mdl.build_pipeline().getStages()[-1].fit(scaled)
+        mdl.validate_labels(vectors)
+        scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withMean=False, withStd=True)
+        forest = mdl.build_pipeline().getStages()[-1].fit(scaler.fit(vectors).transform(vectors))
     finally:
-        scaled.unpersist()
+        vectors.unpersist()
     trees = forest.trees
     row = Row(num_trees=len(trees), num_features=forest.numFeatures, num_classes=forest.numClasses,
               max_depth=max(t.depth for t in trees), total_nodes=sum(t.numNodes for t in trees))
@@ -79,31 +81,34 @@ def model_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, feature string, stddev double")
 
 
-def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+def feature_importances(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Each feature's share of the forest's total impurity decrease."""
-    model, _ = fit_whole_train(spark, root)
+    model, _ = fit_whole_train(spark, root, model_path)
     imp = mdl.forest_of(model).featureImportances.toArray()
     rows = [(i + 1, name, float(imp[i])) for i, name in enumerate(FEATURE_COLUMNS)]
     return spark.createDataFrame(rows, "position int, feature string, importance double")
 
 
-def test_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """(Classification, prediction) for every test row whose twelve features are present."""
-    model, features = fit_whole_train(spark, root)
+def test_predictions(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """(Classification, prediction) for every test row whose twelve features are present.
+
+    The model is the saved one at `model_path`, or else fitted on the training split.
+    """
+    model, features = fit_whole_train(spark, root, model_path)
     test = features.where((F.col("split") == "test") & feat.features_complete())
     return mdl.score(model, test, [LABEL])
 
 
-def predict(spark: SparkSession, root: str) -> DataFrame:
-    return test_predictions(spark, root)
+def predict(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    return test_predictions(spark, root, model_path)
 
 
-def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.confusion_matrix(test_predictions(spark, root))
+def confusion_matrix(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    return metrics.confusion_matrix(test_predictions(spark, root, model_path))
 
 
-def per_class_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.per_class_metrics(test_predictions(spark, root))
+def per_class_metrics(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    return metrics.per_class_metrics(test_predictions(spark, root, model_path))
 
 
 def model_save(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
@@ -157,20 +162,21 @@ def memory_gb(setting: str) -> float:
 
 
 def train_and_evaluate(spark: SparkSession, root: str, fraction: float = 0.1, output: str | None = None,
-                       run_table: str | None = None) -> DataFrame:
+                       run_table: str | None = None, folder: str | None = None) -> DataFrame:
     """The training job: sample tiles, derive features, fit, score test F1, save
     the model to `<output>/model` (replacing any earlier one) and append a run
     record to `run_table` (default `<output>/runs`).
 
     Returns one row (record_count, test_points, f1_score). A rerun with the same
-    output starts over and replaces the model.
+    output starts over and replaces the model. With `folder`, the job samples and
+    reads the tile files under it instead of the tables under `root`.
     """
     started = time.time()
     start_text = datetime.now().replace(microsecond=0)
     output = output or work_dir(spark, "train")
     run_table = run_table or os.path.join(output, "runs")
 
-    _, points = sampled_split_points(spark, root, fraction)
+    _, points = sampled_split_points(spark, root, fraction, folder)
     load = _split_load(points)
     t_load = time.time() - started
 
@@ -190,7 +196,7 @@ def train_and_evaluate(spark: SparkSession, root: str, fraction: float = 0.1, ou
 
     executors, cores, memory = cluster_shape(spark)
     record = {
-        "start_time": start_text, "data_path": root, "sample_fraction": float(fraction),
+        "start_time": start_text, "data_path": folder or root, "sample_fraction": float(fraction),
         "num_executors": executors, "executor_cores": cores, "executor_memory_gb": memory,
         "record_count": int(load["train"][0]), "f1_score": score["f1_score"],
         "t_load": t_load, "t_features": t_features, "t_train": t_train,
@@ -203,10 +209,11 @@ def train_and_evaluate(spark: SparkSession, root: str, fraction: float = 0.1, ou
                                  "record_count bigint, test_points bigint, f1_score double")
 
 
-def evaluate_saved(spark: SparkSession, root: str, model_path: str, fraction: float = 0.1) -> DataFrame:
+def evaluate_saved(spark: SparkSession, root: str, model_path: str, fraction: float = 0.1,
+                   folder: str | None = None) -> DataFrame:
     """(test_points, f1_score) of a saved model on the sampled test split; nothing is refitted."""
     model = mdl.load_model(model_path)
-    _, points = sampled_split_points(spark, root, fraction)
+    _, points = sampled_split_points(spark, root, fraction, folder)
     test = points.where(F.col("split") == "test")
     z = spectral.coordinates()["z"]
     row = test.agg(F.count(F.lit(1)).alias("rows"), F.min(z).alias("baseline")).first()
@@ -218,51 +225,54 @@ def evaluate_saved(spark: SparkSession, root: str, model_path: str, fraction: fl
 
 
 def evaluate_saved_model(spark: SparkSession, root: str, fraction: float = 0.1,
-                         output: str | None = None) -> DataFrame:
+                         output: str | None = None, folder: str | None = None) -> DataFrame:
     """Score the sampled test split with the model a training run saved under `<output>/model`.
 
     Without an `output`, a training run at the same fraction is made first.
     """
     if output is None:
         output = work_dir(spark, "train")
-        train_and_evaluate(spark, root, fraction, output)
-    return evaluate_saved(spark, root, os.path.join(output, "model"), fraction)
+        train_and_evaluate(spark, root, fraction, output, folder=folder)
+    return evaluate_saved(spark, root, os.path.join(output, "model"), fraction, folder)
 
 
 def scaling_experiment(spark: SparkSession, root: str, fractions=EXPERIMENT_FRACTIONS,
-                       output: str | None = None) -> DataFrame:
+                       output: str | None = None, folder: str | None = None) -> DataFrame:
     """Run the training job once per fraction; each saves its own model and all
     append to one run table under `output`."""
-    from terrasift.plans.tiles import tile_sample
     output = output or work_dir(spark, "scaling")
     runs = os.path.join(output, "runs")
     rows = []
     for f in fractions:
-        result = train_and_evaluate(spark, root, f, os.path.join(output, f"fraction={f}"), runs).first()
+        result = train_and_evaluate(spark, root, f, os.path.join(output, f"fraction={f}"), runs, folder).first()
         files = {r["split"]: r["n"] for r in
-                 tile_sample(spark, root, f).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
+                 sampled_files(spark, root, f, folder).groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
         rows.append((float(f), int(files.get("train", 0)), int(files.get("test", 0)),
                      int(result["record_count"]), result["f1_score"]))
     return spark.createDataFrame(rows, "sample_fraction double, train_tiles int, test_tiles int, "
                                        "record_count bigint, f1_score double")
 
 
-def classify_survey(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def classify_survey(spark: SparkSession, root: str, output: str | None = None,
+                    model_path: str | None = None) -> DataFrame:
     """Score every point of the survey with a saved model; count predicted classes per tile.
 
-    The model is fitted on the whole training split, saved and loaded back.
-    Per-point predictions are written as a table clustered by tile, and the
-    counts are read back from that table.
+    Without `model_path`, a model is first fitted on the whole training split and saved
+    under `<output>/model`. The map itself is written to `<output>/predictions`: one row
+    per point with its tile, split, time, coordinates and predicted class. It is ordered
+    by tile and time, so a tile fills neighbouring files and a dense one spans several.
     """
     output = output or work_dir(spark, "classify")
-    model, _ = fit_whole_train(spark, root)
-    path = os.path.join(output, "model")
-    mdl.save_model(model, path)
-    loaded = mdl.load_model(path)
     points = read_table(spark, root, "lidar_points")
-    derived = feat.derive_features(points.select("tile_id", "split", *feat.POINT_COLUMNS))
-    scored = mdl.score(loaded, derived, ["tile_id", "split"])
+    baselines = feat.baseline_map(points)
+    if model_path is None:
+        model_path = os.path.join(output, "model")
+        train = feat.point_features(points.where(F.col("split") == "train"), baselines)
+        mdl.save_model(mdl.fit_model(train), model_path)
+    derived = feat.derive_features(points.select("tile_id", "split", "gps_time", *feat.POINT_COLUMNS), baselines)
+    scored = mdl.score(mdl.load_model(model_path), derived, ["tile_id", "split", "gps_time", "xyz"])
     table = os.path.join(output, "predictions")
-    scored.sortWithinPartitions("tile_id").write.mode("overwrite").parquet(table)
+    order = ["tile_id", "gps_time"]
+    scored.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(table)
     return (spark.read.parquet(table).groupBy("tile_id", "prediction")
             .agg(F.count(F.lit(1)).alias("points")))
