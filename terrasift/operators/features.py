@@ -51,9 +51,13 @@ def split_baselines(points: DataFrame, split_col: str = "split") -> DataFrame:
 
 
 def baseline_map(points: DataFrame, split_col: str = "split") -> dict[str, float | None] | DataFrame:
-    """The baseline of each split of `points`, from one aggregate pass: {split: baseline}
-    for a few splits, a table of (split, baseline) for many."""
-    baselines = sized(split_baselines(points, split_col))
+    """The baseline of each split of `points`, from one aggregate pass, as `few_baselines` gives them."""
+    return few_baselines(split_baselines(points, split_col), split_col)
+
+
+def few_baselines(baselines: DataFrame, split_col: str = "split") -> dict[str, float | None] | DataFrame:
+    """{split: baseline} for a few splits, the table of (split, baseline) for many."""
+    baselines = sized(baselines)
     rows = baselines.limit(INLINED_SPLITS + 1).collect()
     if len(rows) > INLINED_SPLITS:
         return baselines

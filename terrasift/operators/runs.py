@@ -17,6 +17,7 @@ from terrasift.functions import runs as rf
 from terrasift.operators.joins import sized
 from terrasift.operators.ranking import exact_median
 from terrasift.schema import GRID_PERCENTS, RUN_FIELD_NAMES, SERIES_METRICS
+from terrasift.session import read_if_written
 
 LATEST_COLUMNS = ["config_key", "fraction_pct", "file_name"] + SERIES_METRICS
 
@@ -237,9 +238,5 @@ def _one_row_per_file(files: DataFrame) -> DataFrame:
 
 def latest_catalog_version(spark: SparkSession, catalog: str) -> int | None:
     """Highest stored version of the catalog, or None when it does not exist yet."""
-    from pyspark.errors import AnalysisException
-    try:
-        row = spark.read.parquet(catalog).agg(F.max("version")).first()
-    except AnalysisException:
-        return None
-    return None if row is None or row[0] is None else int(row[0])
+    stored = read_if_written(spark, catalog)
+    return None if stored is None else stored.agg(F.max("version")).first()[0]

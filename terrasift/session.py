@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -14,6 +15,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None if nothing was written there yet. Other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder the session checkpoints to.
 
