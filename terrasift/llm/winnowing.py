@@ -1,8 +1,8 @@
 """Document fingerprints by winnowing, in SQL functions only.
 
-Every run of `GRAM` words is hashed, and in each window of `WINDOW` consecutive hashes
-the smallest is selected, the rightmost of equals. Selected hashes keep their word
-position. Two texts that share a run of GRAM + WINDOW - 1 words share a selected hash.
+Every run of `GRAM` letters is hashed, and in each window of `WINDOW` consecutive hashes
+the smallest is selected, the rightmost of equals. Selected hashes keep their position.
+Two texts that share a run of GRAM + WINDOW - 1 letters share a selected hash.
 """
 
 from __future__ import annotations
@@ -13,43 +13,41 @@ from pyspark.sql import functions as F
 
 from terrasift.session import read_table
 
-GRAM = 4
-WINDOW = 8
+GRAM = 5
+WINDOW = 4
 PLACES = 1 << 31  # a selection is hash * PLACES + (PLACES - 1 - position), so ties pick the rightmost
-#: Characters of scripts written without spaces (Thai, kana, ideographs): each is a word.
-ALONE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 #: White space, controls and punctuation: in ASCII, Latin-1 and the general and ideographic blocks.
-BETWEEN = r"\u0000-/:-`{-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u2000-\u206F\u3000-\u303F"
-WORD = f"[^{BETWEEN}{ALONE}]+|[{ALONE}]"
+BETWEEN = r"[\u0000-/:-`{-\u00A9\u00AB-\u00B4\u00B6-\u00B9\u00BB-\u00BF\u2000-\u206F\u3000-\u303F]+"
+#: The run that starts at each letter; a shorter text is one run.
+RUNS = rf"(?s)(?=(.{{{GRAM}}}|\A.+\z))."
 
 
 def winnow(documents: DataFrame, text: str = "text", selected: str = "selected") -> DataFrame:
     """Add `selected`: array of (hash, position) packed into longs, in text order.
 
-    Words are compared in lower case without punctuation. A text with fewer than GRAM
-    words is one gram, one with fewer than WINDOW grams one window. A text without
-    words counts as one word, and a NULL or empty text selects nothing.
+    Letters and digits are compared in lower case, without what stands between them, and
+    positions count them from 0. A text with fewer than GRAM of them is one gram, one with
+    fewer than WINDOW grams one window. A text without any is compared as it is, and a NULL
+    or empty text selects nothing.
     """
     whole = F.lower(F.coalesce(F.col(text), F.lit("")))
-    found = documents.withColumn("_words", F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)))
-    found = found.withColumn("_words", F.when((F.size("_words") == 0) & (whole != ""), F.array(whole)).otherwise(F.col("_words")))
-    # Runs of four words and windows of eight hashes are built up by doubling.
+    found = documents.withColumn("_letters", F.regexp_replace(whole, BETWEEN, ""))
+    found = found.withColumn("_runs", F.regexp_extract_all(
+        F.when(F.col("_letters") == "", whole).otherwise(F.col("_letters")), F.lit(RUNS), F.lit(1)))
+    # Windows of four hashes are built up by doubling.
     steps = {
-        "_two": "transform(_words, (w, i) -> hash(w, get(_words, i + 1)))",
-        "_four": f"""transform(slice(_two, 1, greatest(size(_two) - {GRAM - 1}, least(size(_two), 1))),
-            (h, i) -> hash(h, get(_two, i + 2)) * {PLACES}L + ({PLACES - 1} - i))""",
-        "_low_two": "transform(_four, (g, i) -> least(g, get(_four, i + 1)))",
-        "_low_four": "transform(_low_two, (g, i) -> least(g, get(_low_two, i + 2)))",
-        "_low": f"""transform(slice(_low_four, 1, greatest(size(_low_four) - {WINDOW - 1}, least(size(_low_four), 1))),
-            (g, i) -> least(g, get(_low_four, i + 4)))""",
+        "_hashes": f"transform(_runs, (r, i) -> hash(r) * {PLACES}L + ({PLACES - 1} - i))",
+        "_low_two": "transform(_hashes, (h, i) -> least(h, get(_hashes, i + 1)))",
+        "_low": f"""transform(slice(_low_two, 1, greatest(size(_low_two) - {WINDOW - 1}, least(size(_low_two), 1))),
+            (h, i) -> least(h, get(_low_two, i + 2)))""",
     }
     for name, step in steps.items():
         found = found.withColumn(name, F.expr(step))
-    return found.withColumn(selected, F.array_distinct("_low")).drop("_words", "_low", *steps)
+    return found.withColumn(selected, F.array_distinct("_low")).drop("_letters", "_runs", *steps)
 
 
 def fingerprint(selected: str) -> Column:
-    """The selections as text: `<hash in hex>@<word position>`, comma-separated."""
+    """The selections as text: `<hash in hex>@<position>`, comma-separated."""
     return F.expr(f"""array_join(transform({selected}, s -> concat(lower(hex(shiftright(s, 31) & 4294967295L)),
         '@', {PLACES - 1} - (s & {PLACES - 1}))), ',')""")
 
@@ -103,12 +101,13 @@ def corpus_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     to the next document shows what unrelated texts share.
     """
     documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = winnow(documents).withColumn("n_chars", F.length("text").cast("bigint"))
-    pairs = with_next(marked, "doc_id", {"next_text": "text", "next_selected": "selected"})
+    # Selections take more room than their text, so they are made after the rows have moved.
+    pairs = with_next(documents, "doc_id", {"next_text": "text"}).withColumn("n_chars", F.length("text").cast("bigint"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
                       F.substring("next_text", F.lit(1), half))
-    both = winnow(pairs.withColumn("edited", edited), "edited", "edited_selected")
+    both = winnow(winnow(pairs, "text", "selected"), "next_text", "next_selected")
+    both = winnow(both.withColumn("edited", edited), "edited", "edited_selected")
     return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
                        fingerprint("selected").alias("fingerprint"),
                        fingerprint("edited_selected").alias("edited_fingerprint"),

@@ -111,6 +111,20 @@ def test_winnowing_finds_every_long_shared_run(spark):
     assert odd[0] == odd[1] == [] and odd[4] == odd[5] and odd[3]
 
 
+def test_winnowing_finds_a_short_shared_run(spark):
+    pairs = [(f"{'a' * i} Qu-iet 7, wh {'b' * i}", f"{'c' * 9} quiet7wh {'d' * i}") for i in range(1, 20)]
+    found = by_id(winnowing.winnow(corpus(spark, [text for pair in pairs for text in pair])), "selected")
+    for i in range(len(pairs)):
+        assert {s >> 31 for s in found[2 * i]} & {s >> 31 for s in found[2 * i + 1]}
+
+
+def test_half_of_a_short_text_keeps_some_likeness(spark):
+    texts = [(prose(s, 8), prose(s, 4) + " " + prose(s + 100, 4)) for s in range(30)] + [("日本語の文章です。とても短い", "日本語の文章です。別の話")]
+    pairs = winnowing.winnow(spark.createDataFrame(texts, "one string, two string"), "one", "a")
+    alike = winnowing.winnow(pairs, "two", "b").select(winnowing.likeness("a", "b").alias("likeness"))
+    assert all(0 < row.likeness < 1 for row in alike.collect())
+
+
 def test_next_row_wraps_around(spark):
     rows = spark.createDataFrame([(i * i * 10**15, str(i)) for i in range(97)], "doc_id bigint, text string")
     got = by_id(winnowing.with_next(rows, "doc_id", {"following": "text"}), "text", "following")
