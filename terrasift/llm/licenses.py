@@ -4,7 +4,8 @@ Tokens are ordered by how many documents hold them, rarest first. A block that h
 at least `CONTAINED` percent of a template's tokens must hold one of its first few, so
 only blocks with such a token are candidates; the number of tokens a block shares with
 any template, and the places of the first shared token, rule out most of these before
-the sets are compared.
+the sets are compared. Short notices differ in a word or two, so a match must also hold
+the words that name its license, close together and in order.
 """
 
 from __future__ import annotations
@@ -19,18 +20,21 @@ CONTAINED = 80
 BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Phrases that name a license by themselves, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Wording of common notices, by label.
+#: Wording of common notices, by label, and what names the license in the `spaced` text of a match.
 TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
-    ("gpl-3.0", "Licensed under the GNU General Public License, version 3"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    ("apache-2.0", "Licensed under the Apache License, Version 2.0", r" apache( \S+){0,4} v?2 "),
+    ("mit", "Released under the MIT License", r" (under|the) mit | mit license "),
+    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+     " copy of this software "),
+    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+     " source and binary "),
+    ("gpl-3.0", "Licensed under the GNU General Public License, version 3", r" (gnu|the|under) general public license( \S+){0,4} v?3 "),
+    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation",
+     " (gnu|the) general public license "),
+    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", r" mozilla( \S+){0,4} v?2 "),
+    ("cc", "This work is licensed under a Creative Commons Attribution 4.0 International License", " creative commons "),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", r" cc( \S+)? nc "),
+    ("unlicense", "This is free and unencumbered software released into the public domain", " unencumbered "),
 ]
 
 
@@ -45,18 +49,18 @@ def words(text: Column) -> Column:
 
 
 def template_tokens(documents: DataFrame, contained: int = CONTAINED) -> DataFrame:
-    """(label, tokens, needed, place, token): the templates' tokens in the order of their frequency
+    """(label, named, tokens, needed, place, token): the templates' tokens in the order of their frequency
     over all `documents` (column `words`), with those prefix tokens of which a match has at least one."""
     spark = documents.sparkSession
-    templates = (spark.createDataFrame(TEMPLATES, "label string, notice string")
-                 .select("label", "notice", F.array_distinct(words(spaced(F.col("notice")))).alias("tokens")))
+    templates = (spark.createDataFrame(TEMPLATES, "label string, notice string, named string")
+                 .select("label", "notice", "named", F.array_distinct(words(spaced(F.col("notice")))).alias("tokens")))
     vocabulary = sorted({row.token for row in templates.select(F.explode("tokens").alias("token")).collect()})
     held = documents.select(F.explode(F.array_intersect("words", F.array(*map(F.lit, vocabulary)))).alias("token"))
     counts = held.groupBy("token").count()
-    ranked = (templates.select("label", "notice", F.explode("tokens").alias("token")).join(counts, "token", "left")
-              .groupBy("label", "notice")
+    ranked = (templates.select("label", "notice", "named", F.explode("tokens").alias("token")).join(counts, "token", "left")
+              .groupBy("label", "notice", "named")
               .agg(F.sort_array(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("n"), "token"))).alias("ranked"))
-              .select("label", F.col("ranked.token").alias("tokens")))
+              .select("label", "named", F.col("ranked.token").alias("tokens")))
     needed = F.ceil(F.size("tokens") * F.lit(contained) / 100).cast("int")
     return (ranked.withColumn("needed", needed)
             .select("*", F.posexplode(F.slice("tokens", F.lit(1), F.size("tokens") - F.col("needed") + 1)).alias("place", "token")))
@@ -75,11 +79,13 @@ def licenses(documents: DataFrame, text: str = "text", contained: int = CONTAINE
     likely = spoken.where(F.arrays_overlap("words", rare)).select("text")
     unwrapped = F.regexp_replace("text", r"(?<![.!?:;\n])\n(?!\n)", " ")
     blocks = likely.select(text_key(F.col("text")).alias("text_key"), F.explode(F.split(unwrapped, "\n")).alias("block"))
-    blocks = blocks.select("text_key", F.array_distinct(words(spaced(F.col("block")))).alias("held"))
+    blocks = blocks.select("text_key", spaced(F.col("block")).alias("block"))
+    blocks = blocks.withColumn("held", F.array_distinct(words(F.col("block"))))
     probes = blocks.where(F.arrays_overlap("held", rare)).withColumn("token", F.explode(F.array_intersect("held", rare)))
     pairs = probes.join(F.broadcast(index), "token").where("size(held) >= needed AND size(tokens) - place >= needed")
     share = F.size(F.array_intersect("held", "tokens")) / F.size("tokens")
     return (pairs.where(F.size(F.array_intersect("held", "tokens")) >= F.col("needed"))
+            .where(F.rlike("block", "named"))
             .groupBy("text_key", "label").agg(F.max(share).alias("containment")))
 
 

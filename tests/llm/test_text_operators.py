@@ -101,6 +101,21 @@ def test_license_phrases_and_notices(spark):
     assert by_id(found, "label") == {0: "apache-2.0"}
 
 
+def test_notices_need_the_words_that_name_the_license(spark):
+    expected = {
+        "Licensed under CC BY 4.0": [], "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "Released under the Apache License": [], "Released under the MIT": ["mit"], "Used under the MIT License.": ["mit"],
+        "Licensed under the GNU General Public License, version 2": [],
+        "Licensed under the GNU Lesser General Public License, version 3": [],
+        "Licensed under the GNU General Public License, version 3": ["gpl-3.0"],
+        "Wir arbeiten mit Karten. Licensed under the Apache License, Version 2.0": ["apache-2.0"],
+    } | {notice: [label] for label, notice, _ in licenses.TEMPLATES}
+    documents = corpus(spark, list(expected))
+    keyed = documents.select("text", licenses.text_key(F.col("text")).alias("text_key"))
+    found = keyed.join(licenses.licenses(documents), "text_key", "left").groupBy("text").agg(F.collect_set("label").alias("labels"))
+    assert {row.text: row.labels for row in found.collect()} == expected
+
+
 def test_winnowing_finds_every_long_shared_run(spark):
     shared = prose(9, winnowing.GRAM + winnowing.WINDOW - 1)
     pairs = [(f"{prose(s, 40)} {shared} {prose(s + 1, 40)}", f"{prose(s + 2, 55)} {shared}") for s in range(20, 50, 3)]
