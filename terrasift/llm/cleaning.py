@@ -1,8 +1,8 @@
 """Line-first text cleaning, in SQL functions only.
 
 Rules look at one line at a time: navigation bars, boilerplate phrases, symbol litter
-and shouting. Failing lines are removed, and a document
-that loses too much of its text is rejected. Documents that are too short, or mostly
+and shouting. Menus with one item to a line are told by several such lines in a row.
+Failing lines are removed, and a document that loses too much of its text is rejected. Documents that are too short, or mostly
 repeat the same runs of words, are rejected by the whole-text rules.
 """
 
@@ -24,16 +24,33 @@ BOILERPLATE = ("accept cookies", "cookie policy", "privacy policy", "terms of us
                "read more", "share this", "follow us", "skip to content", "back to top", "lorem ipsum")
 
 
+#: A line that could be a menu's item: up to three words, one with a letter, and no punctuation at its end or between.
+ITEM = r"^(?=.*\p{L})\s*+(?:[\p{L}\p{M}\p{N}&'’/-]++\s*+){1,3}+$"
+LONGEST_ITEM = 40
+#: An item ("i") among three or more in a row, where up to two blank lines ("b") may stand between neighbours.
+IN_MENU = "(?<=ib{0,2}ib{0,2})i|(?<=ib{0,2})i(?=b{0,2}i)|i(?=b{0,2}ib{0,2}i)"
+
+
 def clean_lines(documents: DataFrame, text: str = "text", cleaned: str = "cleaned", lost: str = "lost") -> DataFrame:
     """Add `cleaned`, the text without failing lines, and `lost`, the percentage of characters removed.
 
     NULL counts as an empty text, which loses nothing. Lines without words are kept.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    found = documents.withColumn(cleaned, F.array_join(F.filter(F.split(whole, "\n", -1), lambda line: ~_fails(line)), "\n"))
+    found = documents.withColumn("_lines", F.split(whole, "\n", -1))
+    found = found.withColumn("_marks", F.array_join(F.transform("_lines", _mark), ""))
+    found = found.withColumn("_marks", F.split(F.regexp_replace("_marks", IN_MENU, "m"), ""))
+    kept = F.filter("_lines", lambda line, i: (F.get("_marks", i) != "m") & ~_fails(line))
+    found = found.withColumn(cleaned, F.array_join(kept, "\n")).drop("_lines", "_marks")
     return found.withColumn(lost, F.when(whole == "", 0.0).otherwise(100 * (1 - F.length(cleaned) / F.length(whole))))
 
 
+def _mark(line: Column) -> Column:
+    """"i" for a line that could be a menu's item, "b" for a blank one, "x" for others."""
+    return (F.when(F.length(line) > LONGEST_ITEM, "x").when(line.rlike(ITEM), "i")
+            .when(line.rlike(WORD), "x").otherwise("b"))
+
+
 def _fails(line: Column) -> Column:
     """Whether a line is navigation, boilerplate, symbol litter or shouting."""
     words = F.regexp_count(line, F.lit(WORD))

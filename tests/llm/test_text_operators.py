@@ -90,6 +90,14 @@ def test_failing_lines_are_removed_and_count_as_lost(spark):
     assert got[2] == ("", False)
 
 
+def test_menus_with_one_item_to_a_line_are_removed(spark):
+    good = prose(5, 80).replace("\n", " ") + " The end."
+    texts = [f"Home\nProducts\nContact us\n{good}", f"{good}\nHome\n\nProducts\n\nFAQ\n\nContact", f"A Title\nBy Someone\n{good}",
+             f"{good}\nYes.\nNo.\nWhy?\nWell,", "\n".join(["Home", "Shop", "Help"] * 30)]
+    got = by_id(cleaning.judge(corpus(spark, texts)), "cleaned", "kept")
+    assert got == {0: (good, True), 1: (good + "\n" * 3, True), 2: (texts[2], True), 3: (texts[3], True), 4: ("", False)}
+
+
 def test_license_phrases_and_notices(spark):
     texts = ["Intro.\nLicensed under the Apache\nLicense, Version 2.0.\nEnd.", "CC BY cc-by. All rights reserved", None, "",
              "apache version licensed", "GNU General  Public\nLicense"]
