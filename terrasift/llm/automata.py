@@ -34,6 +34,7 @@ class Automaton:
         self.next: list[dict[str, int]] = [{}]
         for example in examples:
             self._add(symbols(example)[:LONGEST])
+        self.examples = self.reached[0]
         self._merge()
 
     def _add(self, word: str) -> None:

@@ -9,6 +9,7 @@ makes it far more likely than the ordinary one.
 
 from __future__ import annotations
 
+import math
 import re
 from typing import NamedTuple
 
@@ -27,8 +28,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")  # strings that automata score
 SHORTEST_VALUE = 8  # characters of an assigned value
 EXAMPLES = 1_000  # distinct strings per kind that an automaton is fitted on at most, those with the lowest hash
-FEWEST = 20  # examples that a kind needs for an automaton
 MARGIN = 10.0  # how much likelier a credential's format must be, as a logarithm
+ENOUGH = 20  # examples from which on MARGIN suffices; with fewer it grows as their sampling error does
 HIDDEN = "[secret]"
 
 SPAN = StructType([StructField("kind", StringType()), StructField("start", IntegerType()), StructField("end", IntegerType())])
@@ -68,15 +69,20 @@ def secret_spans(text: str, formats: Formats) -> list[Span]:
         for span in other_strings(text, spans):
             value = text[span.start:span.end]
             usual = formats["format"].likelihood(value)
-            if any(formats[kind].likelihood(value) > usual + MARGIN for kind in formats if kind != "format"):
+            if any(formats[kind].likelihood(value) > usual + _margin(formats[kind], formats["format"])
+                   for kind in formats if kind != "format"):
                 spans.append(span)
     return sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
+def _margin(*automata: Automaton) -> float:
+    return MARGIN * math.sqrt(max(1.0, ENOUGH / min(automaton.examples for automaton in automata)))
+
+
 def learn_formats(documents: DataFrame, text: str = "text", examples: int = EXAMPLES) -> Formats:
     """One automaton per kind of finding in `documents`, and one ("format") for other long strings.
 
-    Kinds with fewer than `FEWEST` distinct examples get none.
+    Kinds without examples get none.
     """
     def examples_of(value: str | None) -> tuple:
         value = value or ""
@@ -91,7 +97,7 @@ def learn_formats(documents: DataFrame, text: str = "text", examples: int = EXAM
     formats = {}
     for kind in KINDS:
         rows = found.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples).collect()
-        if len(rows) >= FEWEST:
+        if rows:
             formats[kind] = Automaton(row.value for row in rows)
     return formats
 

@@ -175,6 +175,15 @@ def test_automata_learn_formats():
     assert [text[s.start:s.end] for s in secrets.secret_spans(text, formats)] == [keys[-1]]
 
 
+def test_few_examples_teach_a_format(spark):
+    # Made-up keys: two letters, an underscore and thirty digits.
+    keys = [f"sk_{int(hashlib.md5(str(i).encode()).hexdigest(), 16) % 10**30:030}" for i in range(9)]
+    texts = [f"token = {key}" for key in keys[:8]] + ["river-stone-lamp-wind", "quiet-morning-garden", "letter-paper-bridge", f"see {keys[8]}"]
+    documents = corpus(spark, texts)
+    found = by_id(secrets.find_secrets(documents, secrets.learn_formats(documents)), "spans")
+    assert [[s.kind for s in found[i]] for i in range(12)] == [["assign"]] * 8 + [[], [], [], ["format"]]
+
+
 @pytest.fixture(scope="module")
 def judged(spark, medium):
     return toxicity.corpus_toxicity(spark, medium).join(spark.read.parquet(f"{medium}/labels.parquet"), "doc_id").toPandas()
