@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterable
 
 CONFIDENCE = 0.01  # chance to keep two equal states apart
-LONGEST = 200  # symbols of an example that are read; longer ones are scored by their loop
+LONGEST = 200  # symbols of an example that are read; how a longer one goes on is left open
 UNSEEN = 0.001  # probability of a symbol never seen in a state
 
 #: Symbols of strings: characters of one kind count as equal.
@@ -33,11 +33,11 @@ class Automaton:
         self.left: list[dict[str, int]] = [{}]
         self.next: list[dict[str, int]] = [{}]
         for example in examples:
-            self._add(symbols(example)[:LONGEST])
+            self._add(symbols(example[:LONGEST]), len(example) > LONGEST)
         self.examples = self.reached[0]
         self._merge()
 
-    def _add(self, word: str) -> None:
+    def _add(self, word: str, cut: bool) -> None:
         state = 0
         self.reached[0] += 1
         for symbol in word:
@@ -50,7 +50,10 @@ class Automaton:
                 self.next.append({})
             state = self.next[state][symbol]
             self.reached[state] += 1
-        self.ended[state] += 1
+        if cut:
+            self.reached[state] -= 1  # neither its end nor its next symbol is known
+        else:
+            self.ended[state] += 1
 
     def _merge(self) -> None:
         """Settle states breadth first: each new one joins a settled state like it, or is settled itself."""
@@ -60,7 +63,8 @@ class Automaton:
             state = self.next[source][symbol]
             if state in settled:
                 continue
-            twin = next((other for other in settled if self._alike(other, state)), None)
+            # A state of which nothing is known goes on like the one before it.
+            twin = next((other for other in settled if self._alike(other, state)), None) if self.reached[state] else source
             if twin is None:
                 settled.append(state)
                 frontier += [(state, s) for s in sorted(self.next[state])]

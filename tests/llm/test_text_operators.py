@@ -175,6 +175,10 @@ def test_automata_learn_formats():
     assert [text[s.start:s.end] for s in secrets.secret_spans(text, formats)] == [keys[-1]]
 
 
+def test_long_examples_teach_no_false_end():
+    assert Automaton(["7" * 300] * 100).likelihood("7" * 300) > -10
+
+
 def test_few_examples_teach_a_format(spark):
     # Made-up keys: two letters, an underscore and thirty digits.
     keys = [f"sk_{int(hashlib.md5(str(i).encode()).hexdigest(), 16) % 10**30:030}" for i in range(9)]
