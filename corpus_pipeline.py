@@ -21,8 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    return docs.join(near_dedup.near_duplicates(docs).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Ids may recur: each text under an id is judged by itself, and rows equal in both count once.
+    """
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_dedup.near_duplicates(keyed, "_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    smallest = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = (keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
+            .agg(smallest.alias("first")).select("first._key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

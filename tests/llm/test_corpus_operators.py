@@ -70,6 +70,14 @@ def test_shards_move_only_into_the_new_region(spark):
     assert all(abs(sizes[s] - 20_000 * (2 if s == 6 else 1) / 8) < 250 for s in range(7))
 
 
+def test_near_duplicates_go_text_by_text_where_ids_recur(spark):
+    one, two, three = prose(1, 60), prose(2, 60), prose(3, 60)
+    rows = [(7, one), (7, one), (5, two), (9, two), (9, three), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert Counter(map(tuple, left.collect())) == Counter([(7, one), (5, two), (9, three), (4, None)])
+
+
 def test_pipeline_keeps_document_columns_and_clean_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     columns, before = docs.columns, docs.count()
