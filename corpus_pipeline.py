@@ -6,7 +6,7 @@ kept, and returns a DataFrame. `run` applies them to the `documents` table under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasift.llm import byte_bpe, mixing, near_dedup, secrets, toxicity
@@ -43,10 +43,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The training mix: each document as often as its source's weight asks for, or not at all."""
     sized = docs.select("doc_id", "source", mixing.n_words("text").alias("size"))
     times = mixing.mix(sized).where("times > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
-                                                        F.col("size").alias("_size"), "times")
+                                                        F.col("size").alias("_size"), F.col("repeat").alias("_repeat"), "times")
+    alike = Window.partitionBy("doc_id", "source", "_words_held").orderBy(F.xxhash64("text"))
+    numbered = docs.withColumn("_words_held", mixing.n_words("text")).withColumn("_number", F.row_number().over(alike))
     same = (F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (mixing.n_words("text") == F.col("_size")))
-    return (docs.join(times, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns))
+            & (F.col("_words_held") == F.col("_size")) & (F.col("_number") == F.col("_repeat")))
+    return (numbered.join(times, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns))
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -51,26 +51,28 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
 
 def mix(documents: DataFrame, size: str = "size", source: str = "source", id_column: str = "doc_id",
         weights: tuple[int, ...] = WEIGHTS, repeats: int = REPEATS, seed: int = SEED) -> DataFrame:
-    """(doc_id, source, size, source_size, target, times), one row per document.
+    """(doc_id, source, size, repeat, source_size, target, times), one row per document.
 
     `times` says how often the mix takes the document; the words taken are as many as
     all documents hold. NULL sizes count as 0, and a document without words is taken
     once. The order of documents depends on `seed` and their ids, so reruns agree. Rows
-    equal in id, source and size count as one document.
+    equal in id, source and size are documents of their own, which `repeat` numbers from 1.
     """
     rows = stored(documents.select(F.col(id_column).alias("doc_id"), F.col(source).alias("source"),
-                                   F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("size")).distinct(), "sizes")
+                                   F.coalesce(F.col(size), F.lit(0)).cast("bigint").alias("size"))
+                  .groupBy("doc_id", "source", "size").count()
+                  .select("doc_id", "source", "size", F.explode(F.sequence(F.lit(1).cast("bigint"), "count")).alias("repeat")), "sizes")
     targets = stored(source_targets(rows, weights, repeats), "targets")
     shuffled = rows.withColumn("_drawn", F.xxhash64("doc_id", F.lit(seed)))
-    queued = running_total(shuffled, ["_drawn", "doc_id", "size"], F.col("size"), "_served", ["source"])
+    queued = running_total(shuffled, ["_drawn", "doc_id", "size", "repeat"], F.col("size"), "_served", ["source"])
     queued = queued.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
     served = queued.withColumn("_round", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
     finish = (F.col("_round") * F.col("source_size") + F.col("_served") + F.col("size") / 2) / F.col("weight")
-    order = ["_finish", "_drawn", "source", "doc_id", "_round"]
+    order = ["_finish", "_drawn", "source", "doc_id", "repeat", "_round"]
     merged = running_total(served.where("size > 0").withColumn("_finish", finish), order, F.col("size"), "_before")
     budget = rows.agg(F.sum("size")).first()[0] or 0
     taken = merged.where(F.col("_before") + F.col("size") / 2 <= budget)
-    same = ["doc_id", "source", "size", "source_size", "target"]
+    same = ["doc_id", "source", "size", "repeat", "source_size", "target"]
     empty = queued.where("size = 0").select(*same, F.lit(1).alias("_one"))
     all_rows = queued.where("size > 0").select(*same, F.lit(0).alias("_one"))
     return (taken.select(*same, F.lit(1).alias("_one")).union(all_rows).union(empty)

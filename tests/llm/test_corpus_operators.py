@@ -58,6 +58,14 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mix(empty).count() == 0
 
 
+def test_mix_counts_documents_that_share_id_source_and_size(spark):
+    rows = [(1, "a", "one two"), (1, "a", "three four"), (2, "a", "five")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    got = mixing.mix(docs.select("doc_id", "source", mixing.n_words("text").alias("size"))).collect()
+    assert len(got) == 3 and {r.source_size for r in got} == {5}
+    assert Counter(map(tuple, corpus_pipeline.mix_sources(spark, docs, "").collect())) == Counter(rows)
+
+
 def test_shards_move_only_into_the_new_region(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     tree = sharding.even_tree(6)
