@@ -4,7 +4,7 @@ import random
 from collections import Counter
 
 import corpus_pipeline
-from rows import corpus, odd_texts, prose
+from corpora import corpus, odd_texts, prose
 from terrasift.llm import mixing, near_dedup, sharding
 from terrasift.llm.components import connected
 

@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rows import corpus, odd_texts, prose
+from corpora import corpus, odd_texts, prose
 from terrasift.llm import byte_bpe, cleaning, licenses, secrets, token_files, toxicity, winnowing
 from terrasift.llm.automata import Automaton
 
