@@ -9,17 +9,19 @@ scales to 0.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StandardScalerModel, StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.operators.features import features_complete
+from terrasift.operators.features import features_complete, few_baselines
 from terrasift.schema import FEATURE_COLUMNS, LABEL, MAX_CLASSES
+from terrasift.session import read_if_written
 
 MODEL_OUTPUTS = ["features", "scaled_features", "rawPrediction", "probability", "prediction"]
 
@@ -103,6 +105,24 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
+def save_with_baselines(spark: SparkSession, model: PipelineModel, baselines: Mapping[str, float] | DataFrame,
+                        output: str) -> str:
+    """Write the model to `<output>/model` and the height baselines it was fitted with to
+    `<output>/baselines`, replacing earlier ones. Returns the model's path."""
+    if isinstance(baselines, Mapping):
+        baselines = spark.createDataFrame(list(baselines.items()), "split string, baseline double")
+    path = os.path.join(output, "model")
+    save_model(model, path)
+    baselines.coalesce(1).write.mode("overwrite").parquet(os.path.join(output, "baselines"))
+    return path
+
+
+def saved_baselines(spark: SparkSession, model_path: str) -> dict[str, float | None] | DataFrame | None:
+    """The height baselines saved beside the model at `model_path`, None if there are none."""
+    stored = read_if_written(spark, os.path.join(os.path.dirname(model_path.rstrip("/")), "baselines"))
+    return None if stored is None else few_baselines(stored.select("split", "baseline"))
+
+
 def forest_summary(model: PipelineModel) -> dict:
     forest = forest_of(model)
     trees = forest.trees

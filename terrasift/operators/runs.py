@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from terrasift.functions import runs as rf
@@ -143,6 +143,29 @@ def run_time_spread(runs: DataFrame) -> DataFrame:
             .select(*keys, "runs", "min_t", "max_t", "mean_t", F.col("median").alias("median_t"), "stddev_t"))
 
 
+def cluster_choice(runs: DataFrame) -> DataFrame:
+    """The configurations worth running for each data set and sample percent.
+
+    A configuration is left out if another one has no more cores and no longer median run
+    time, and is better in one of them. Copies of one record count once; a NULL data path
+    is a data set of its own.
+    """
+    keys = ["data_set", "fraction_pct", "config_key"]
+    timed = (with_config(runs.dropDuplicates(RUN_FIELD_NAMES)).where(F.col("t_overall").isNotNull())
+             .withColumn("data_set", F.coalesce(F.concat(F.lit("="), "data_path"), F.lit(""))))
+    cores = F.col("num_executors").cast("bigint") * F.col("executor_cores")
+    counts = timed.groupBy(*keys).agg(F.any_value("data_path").alias("data_path"), F.any_value(cores).alias("cores"),
+                                      F.count(F.lit(1)).alias("runs"))
+    medians = exact_median(timed, keys, "t_overall", ["file_name"]).withColumnRenamed("median", "median_t")
+    by_cores = Window.partitionBy("data_set", "fraction_pct").orderBy("cores")
+    best = F.min("median_t").over(by_cores.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    fewer = F.min("median_t").over(by_cores.rangeBetween(Window.unboundedPreceding, -1))
+    return (counts.join(medians, keys).withColumns({"best": best, "fewer": fewer})
+            .where((F.col("median_t") == F.col("best")) & (F.col("fewer").isNull() | (F.col("fewer") > F.col("median_t"))))
+            .select("data_path", "fraction_pct", "config_key", "cores", "runs", "median_t",
+                    (F.col("cores") * F.col("median_t")).alias("core_seconds")))
+
+
 def record_count_stability(runs: DataFrame) -> DataFrame:
     """Runs over the same data root and fraction should load the same number of points."""
     return (runs.where(F.col("record_count").isNotNull())

@@ -1,7 +1,7 @@
 """Jobs over run-record files: parsing, validation and the comparison of runs.
 
 Each job reads `run_files` (and `config_labels` for display names) under
-`root`. Parsing is `from_json` per file; nothing is collected to the driver.
+`root`. Every body is parsed where it is read; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -110,6 +110,18 @@ def run_time_spread(spark: SparkSession, root: str) -> DataFrame:
     return ops.run_time_spread(valid_of(spark, root))
 
 
+def cluster_choice(spark: SparkSession, root: str, folder: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Per data set and sample percent, the configurations that no other beats on both cores and run time.
+
+    With `folder`, the run files in it are read instead of the table under `root`. Files that
+    cannot be used are written, with their reason, to a quarantine table.
+    """
+    files = files_of(spark, root) if folder is None else src.read_run_files(spark, folder)
+    quarantine = quarantine or os.path.join(work_dir(spark, "cluster-choice"), "quarantine")
+    src.run_quarantine(files).write.mode("append").parquet(quarantine)
+    return ops.cluster_choice(src.valid_runs(files))
+
+
 def record_count_stability(spark: SparkSession, root: str) -> DataFrame:
     return ops.record_count_stability(valid_of(spark, root))
 

@@ -218,3 +218,15 @@ SELECT file_name, written_at, {_FIELD_LIST}, CAST(copies AS INTEGER) AS copies F
 
 # The latest-run stream ends equal to the batch winners.
 RUN_RECORD_STREAM = LATEST_RUNS
+
+CLUSTER_CHOICE = "WITH " + _PARSED + f""",
+distinct_runs AS (SELECT DISTINCT config_key, fraction_pct, {_FIELD_LIST} FROM valid WHERE t_overall IS NOT NULL),
+timed AS (
+  SELECT data_path, fraction_pct, config_key, any_value(num_executors::BIGINT * executor_cores) AS cores,
+         count(*) AS runs, median(t_overall) AS median_t
+  FROM distinct_runs GROUP BY data_path, fraction_pct, config_key)
+SELECT *, cores * median_t AS core_seconds FROM timed t
+WHERE NOT EXISTS (
+  SELECT 1 FROM timed o WHERE o.data_path IS NOT DISTINCT FROM t.data_path AND o.fraction_pct = t.fraction_pct
+  AND o.cores <= t.cores AND o.median_t <= t.median_t AND (o.cores < t.cores OR o.median_t < t.median_t))
+"""

@@ -1,21 +1,24 @@
 """Jobs over the tile listing: the manifest, the file sample and what a sample loads.
 
 The listing (`tiles`) has one row per folder entry, so it is small next to the
-points; points are matched to sampled files by a semi join on (split, tile_id)
-against a size-checked broadcast of the sample, and are never shuffled for it.
+points; points are matched to sampled files by a join on tile_id with the written
+sample, which Spark broadcasts while it is small.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.operators.joins import sized
 from terrasift.operators.ranking import rank_within
 from terrasift.operators.tiles_stats import tile_point_stats
 from terrasift.schema import LABEL
-from terrasift.session import checkpointed, read_table
+from terrasift.session import checkpointed, read_table, work_dir
+from terrasift.sources import tile_files as writer
 from terrasift.sources import tiles as src
 
 # Sample fractions a size curve reports by default.
@@ -45,6 +48,24 @@ def split_scan(spark: SparkSession, root: str, fraction: float = 0.1, folder: st
     return src.split_scan(points, sample)
 
 
+def survey_tile_files(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Publish the survey as tile files below `output`, each at the path that the listing gives it.
+
+    Returns (path, split, tile_id, points) with the rows read back from each file. Points whose
+    tile no file holds are written to `<output>/quarantine`. The folder that contains the
+    split folders is then a survey that the sampled jobs accept as `folder`.
+    """
+    output = output or work_dir(spark, "survey")
+    points = read_table(spark, root, "lidar_points")
+    manifest = sized(manifest_of(spark, root))
+    outside = points.join(writer.holders(manifest), "tile_id", "left_anti").select(points.columns)
+    outside.write.parquet(os.path.join(output, "quarantine"))
+    writer.write_tile_files(points, manifest, output)
+    counts = writer.file_counts(spark, manifest, output, points.schema)
+    return manifest.join(counts, "path", "left").select(
+        "path", "split", "tile_id", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"))
+
+
 def sample_size_curve(spark: SparkSession, root: str, fractions: Sequence[float] = CURVE_FRACTIONS) -> DataFrame:
     """Files, points, labelled points and height baseline per (fraction, split).
 

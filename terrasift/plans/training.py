@@ -34,20 +34,28 @@ from terrasift.plans.tiles import sampled_files, sampled_split_points
 EXPERIMENT_FRACTIONS = (0.01, 0.05, 0.1)
 
 
-def whole_features(spark: SparkSession, root: str) -> DataFrame:
-    """The feature table of the whole survey, each split with its own baseline."""
-    return feat.point_features(read_table(spark, root, "lidar_points"))
+def whole_features(spark: SparkSession, root: str, baselines=None) -> DataFrame:
+    """The feature table of the whole survey, each split with its own baseline or the given one."""
+    return feat.point_features(read_table(spark, root, "lidar_points"), baselines)
 
 
 def fit_whole_train(spark: SparkSession, root: str, model_path: str | None = None):
     """(model, feature table): the pipeline fitted on every training point, or the saved
-    one at `model_path`, which is never refitted."""
-    features = whole_features(spark, root)
+    one at `model_path`, which is never refitted and keeps the baselines saved with it."""
     if model_path is not None:
-        return mdl.load_model(model_path), features
+        return mdl.load_model(model_path), whole_features(spark, root, mdl.saved_baselines(spark, model_path))
+    features = whole_features(spark, root)
     return mdl.fit_model(features.where(F.col("split") == "train")), features
 
 
+def fit_and_save(spark: SparkSession, root: str, output: str) -> str:
+    """Fit the pipeline on every training point and save it with its baselines under `output`; returns the model's path."""
+    points = read_table(spark, root, "lidar_points")
+    baselines = feat.baseline_map(points)
+    model = mdl.fit_model(feat.point_features(points.where(F.col("split") == "train"), baselines))
+    return mdl.save_with_baselines(spark, model, baselines, output)
+
+
 def scaled_features(spark: SparkSession, root: str) -> DataFrame:
     """(Classification, scaled): training vectors divided by their sample standard deviations."""
     train = feat.feature_vectors(whole_features(spark, root)).where(F.col("split") == "train")
@@ -191,7 +199,7 @@ def train_and_evaluate(spark: SparkSession, root: str, fraction: float = 0.1, ou
 
     test = features.where((F.col("split") == "test") & feat.features_complete())
     score = metrics.weighted_f1(mdl.score(model, test, [LABEL])).first()
-    mdl.save_model(model, os.path.join(output, "model"))
+    mdl.save_with_baselines(spark, model, baselines, output)
     t_overall = time.time() - started
 
     executors, cores, memory = cluster_shape(spark)
@@ -258,17 +266,15 @@ def classify_survey(spark: SparkSession, root: str, output: str | None = None,
     """Score every point of the survey with a saved model; count predicted classes per tile.
 
     Without `model_path`, a model is first fitted on the whole training split and saved
-    under `<output>/model`. The map itself is written to `<output>/predictions`: one row
+    under `<output>/model`. Heights are taken from the baselines saved with the model, or
+    from the survey's own if there are none. The map itself is written to `<output>/predictions`: one row
     per point with its tile, split, time, coordinates and predicted class. It is ordered
     by tile and time, so a tile fills neighbouring files and a dense one spans several.
     """
     output = output or work_dir(spark, "classify")
     points = read_table(spark, root, "lidar_points")
-    baselines = feat.baseline_map(points)
-    if model_path is None:
-        model_path = os.path.join(output, "model")
-        train = feat.point_features(points.where(F.col("split") == "train"), baselines)
-        mdl.save_model(mdl.fit_model(train), model_path)
+    model_path = model_path or fit_and_save(spark, root, output)
+    baselines = mdl.saved_baselines(spark, model_path) or feat.baseline_map(points)
     derived = feat.derive_features(points.select("tile_id", "split", "gps_time", *feat.POINT_COLUMNS), baselines)
     scored = mdl.score(mdl.load_model(model_path), derived, ["tile_id", "split", "gps_time", "xyz"])
     table = os.path.join(output, "predictions")
