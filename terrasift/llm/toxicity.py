@@ -15,12 +15,14 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField
 
 from terrasift.llm.tables import map_texts, stored
+from terrasift.operators.joins import sized
 from terrasift.session import read_table
 
 #: Insults in English, German, French and Spanish, in lower case.
@@ -130,11 +132,18 @@ def fit(labelled: DataFrame, sample: int = SAMPLE) -> Model:
                             minInstancesPerNode=3, seed=42)
     trees = learner.setRawPredictionCol("_raw").setProbabilityCol("_probability").fit(teaching)
     teaching.unpersist()
-    judged = trees.transform(ready.coalesce(1))
-    calibration = IsotonicRegression(featuresCol="_probability", labelCol="label", featureIndex=1, predictionCol="_score").fit(judged)
+    judged = trees.transform(ready.where("part = 5").coalesce(1)).select(_chance(), F.col("label").cast("double").alias("label"))
+    # Certain scores keep their meaning where few texts are left to judge them.
+    certain = ready.sparkSession.createDataFrame([(0.0, 0.0), (1.0, 1.0)], "_chance double, label double")
+    calibration = IsotonicRegression(featuresCol="_chance", labelCol="label", predictionCol="_score").fit(judged.union(certain).coalesce(1))
     return Model(stems, trees, calibration, kinds.get(1, 0) / sum(kinds.values()))
 
 
+def _chance() -> Column:
+    """The trees' own estimate that a text is toxic."""
+    return vector_to_array("_probability")[1].alias("_chance")
+
+
 def _assembled(documents: DataFrame) -> DataFrame:
     split = documents.withColumns({f"_{name}": F.col("_figures")[i] for i, name in enumerate(FIGURES)})
     return VectorAssembler(inputCols=[f"_{name}" for name in FIGURES], outputCol="_vector").transform(split)
@@ -145,8 +154,10 @@ def score(documents: DataFrame, model: Model, text: str = "text", column: str =
     if model.trees is None:
         return documents.withColumn(column, F.lit(model.prior))
     kept = [c for c in documents.columns if c.lower() != column.lower()]
-    scored = model.calibration.transform(model.trees.transform(_assembled(with_figures(documents, model.stems, text))))
-    return scored.select(*[F.col(f"`{c}`") for c in kept], F.least(F.greatest("_score", F.lit(0.0)), F.lit(1.0)).alias(column))
+    packed = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), F.col(f"`{text}`").alias("text"))
+    judged = model.trees.transform(_assembled(with_figures(packed, model.stems, "text")))
+    scored = model.calibration.transform(judged.select("row", _chance()))
+    return scored.select(*[F.col("row")[c].alias(c) for c in kept], F.least(F.greatest("_score", F.lit(0.0)), F.lit(1.0)).alias(column))
 
 
 def held_out(doc_id: str) -> Column:
@@ -155,9 +166,14 @@ def held_out(doc_id: str) -> Column:
 
 
 def corpus_model(spark: SparkSession, root: str, documents: DataFrame) -> Model:
-    """A model fitted on the `labels` under `root` that are not held out."""
-    labels = read_table(spark, root, "labels").where(~held_out("doc_id")).select("doc_id", F.col("toxic").alias("label"))
-    return fit(documents.select("doc_id", "text").join(labels, "doc_id").withColumnRenamed("doc_id", "id"))
+    """A model fitted on the `labels` under `root` that are not held out.
+
+    The sample is chosen by ids alone, so only the texts it needs are moved.
+    """
+    labels = read_table(spark, root, "labels").where(~held_out("doc_id")).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    chosen = sized(labels.dropna().orderBy(F.xxhash64("id"), "id").limit(SAMPLE))
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    return fit(texts.join(chosen, "id"))
 
 
 def corpus_toxicity(spark: SparkSession, root: str) -> DataFrame:
