@@ -31,9 +31,9 @@ from terrasift.llm.tables import map_texts
 from terrasift.session import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-STATES = 200_000  # transducer states a task keeps; all are dropped and made anew beyond that
-PAIRS = 200_000  # token pairs whose compatibility it remembers, likewise
-PIECES = 600_000  # encoded pieces it remembers, likewise
+STATES = 100_000  # transducer states a worker keeps, about 1 KB each; all are dropped and made anew beyond that
+PAIRS = 100_000  # token pairs whose compatibility it remembers, likewise, about 200 bytes each
+PIECES = 200_000  # encoded pieces of under 64 characters it remembers, likewise, about 200 bytes each
 
 
 class Vocabulary:
@@ -73,8 +73,8 @@ class Vocabulary:
 class Encoder:
     """Encodes pieces with a transducer whose states are made on demand.
 
-    A state is (tail, places): the bytes since the first open place, and for each open
-    place how many bytes before the tail's end it lies and the last token up to it.
+    A state is the bytes since the first open place, then for each open place how many
+    bytes before their end it lies and the last token up to it.
     """
 
     def __init__(self, vocabulary: Vocabulary):
@@ -85,7 +85,7 @@ class Encoder:
         self._restart()
 
     def _restart(self) -> None:
-        self.states = [(b"", ((0, b""),))]
+        self.states = [(b"", 0, b"")]
         self.numbers = {self.states[0]: 0}
         self.steps: dict[int, tuple[int, int, bool]] = {}
 
@@ -130,16 +130,16 @@ class Encoder:
 
     def _step(self, state: int, byte: int) -> tuple[int, int, bool]:
         """Make the transition of `state` on `byte`: next state, last token, whether all before is settled."""
-        tail, places = self.states[state]
+        tail, *places = self.states[state]
         tail += bytes([byte])
         vocabulary, last, still = self.vocabulary, None, []
-        for back, left in places:
+        for back, left in zip(places[::2], places[1::2]):
             token = tail[-back - 1:]
             if last is None and token in vocabulary.ranks and vocabulary.compatible(left, token):
                 last = token
             if token in self.prefixes:
-                still.append((back + 1, left))
-        rest = tail[-still[0][0]:] if still else b"", (*still, (0, last))
+                still += back + 1, left
+        rest = tail[-still[0]:] if still else b"", *still, 0, last
         number = self.numbers.setdefault(rest, len(self.states))
         if number == len(self.states):
             self.states.append(rest)
