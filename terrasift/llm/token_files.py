@@ -41,16 +41,18 @@ FILE_IDS = 1 << 25  # a file ends with the document that reaches so many ids
 END_ID = 1
 WORDS = 550_000  # encoded words and runs a worker remembers; all are dropped beyond that
 PARTS = regex.compile(r"'?\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")
+#: How a tokenizer file says that letters, digits, signs and white space are never joined.
+SEPARATES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 MANIFEST = "part int, number int, path string, n_docs bigint, n_ids bigint"
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins letters, digits, signs and white space.
+    """Encodes texts with any tokenizer file, faster with one that never joins letters, digits, signs and white space.
 
     Such a tokenizer encodes each run on its own, so distinct words are found first,
     and runs already seen are looked up. Texts in which normalising could move a run's
-    limits go to the tokenizer as a whole.
+    limits go to the tokenizer as a whole, as do all texts with other tokenizers.
     """
 
     def __init__(self, definition: str):
@@ -60,11 +62,15 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        rules = json.loads(definition)
+        steps = (rules.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+        normal = [step["type"] for step in (rules.get("normalizer") or {}).get("normalizers") or []]
+        self.separates = steps[0].get("pattern") == {"Regex": SEPARATES} and normal == ["NFC", "Replace", "Lowercase"]
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; none for NULL."""
         values = texts.to_pylist()
-        plain = [text is None or _plain(text) for text in values]
+        plain = [text is None or self.separates and _plain(text) for text in values]
         known = pa.array([text if text and ok else "" for text, ok in zip(values, plain)], pa.string())
         words = pc.ascii_split_whitespace(pc.ascii_lower(known))
         distinct = words.flatten().dictionary_encode()
@@ -88,7 +94,9 @@ class WordEncoder:
             self.known.clear()
         known = self.known
         unseen = [word for word in words if word not in known]
-        split = {word: PARTS.findall(word) for word in unseen if not word.isalpha()}
+        # Code points without a character are classed differently from one Unicode version to the next.
+        split = {word: PARTS.findall(word) if word.isprintable() else [word]
+                 for word in unseen if not word.isalpha()}
         new = {part for parts in split.values() for part in parts}.difference(known)
         new = list(new.union(filter(str.isalpha, unseen)))
         for start in range(0, len(new), 10_000):
