@@ -2,8 +2,9 @@
 
 Rules look at one line at a time: navigation bars, boilerplate phrases, symbol litter
 and shouting. Menus with one item to a line are told by several such lines in a row.
-Failing lines are removed, and a document that loses too much of its text is rejected. Documents that are too short, or mostly
-repeat the same runs of words, are rejected by the whole-text rules.
+Failing lines are removed, and a document that loses too much of its text is rejected.
+Documents that are too short, or mostly repeat the same runs of words, are rejected by the
+whole-text rules.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrasift.llm.tables import beside
 from terrasift.session import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,8 +38,12 @@ def clean_lines(documents: DataFrame, text: str = "text", cleaned: str = "cleane
 
     NULL counts as an empty text, which loses nothing. Lines without words are kept.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    found = documents.withColumn("_lines", F.split(whole, "\n", -1))
+    return beside(documents, text, lambda texts: _cleaned(texts, cleaned, lost))
+
+
+def _cleaned(texts: DataFrame, cleaned: str, lost: str) -> DataFrame:
+    whole = F.coalesce("text", F.lit(""))
+    found = texts.withColumn("_lines", F.split(whole, "\n", -1))
     found = found.withColumn("_marks", F.array_join(F.transform("_lines", _mark), ""))
     found = found.withColumn("_marks", F.split(F.regexp_replace("_marks", IN_MENU, "m"), ""))
     kept = F.filter("_lines", lambda line, i: (F.get("_marks", i) != "m") & ~_fails(line))
@@ -66,19 +72,21 @@ def text_figures(documents: DataFrame, text: str = "text") -> DataFrame:
     n_repeat_words counts the words inside three-word runs that occur at least twice.
     NULL counts as an empty text.
     """
-    whole = F.coalesce(F.col(text), F.lit(""))
-    found = documents.withColumn("_words", F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)))
+    return beside(documents, text, _figures)
+
+
+def _figures(texts: DataFrame) -> DataFrame:
+    whole = F.coalesce("text", F.lit(""))
+    found = texts.withColumn("_words", F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)))
     found = found.withColumn("n_words", F.size("_words").cast("bigint"))
-    # Hashed runs carry their position in the low bits, as many as the text needs.
+    # Equal runs stand side by side once the runs are sorted by hash.
     steps = {
-        "_bits": "length(bin(n_words))",
         "_hashes": "transform(_words, w -> xxhash64(w))",
         "_runs": """sort_array(transform(slice(_hashes, 1, greatest(size(_hashes) - 2, 0)), (h, i) ->
-            shiftleft(shiftrightunsigned(xxhash64(h, get(_hashes, i + 1), get(_hashes, i + 2)), _bits + 1), _bits) + i))""",
-        "_repeated": """filter(_runs, (r, i) -> shiftright(r, _bits) = shiftright(get(_runs, i + 1), _bits)
-            OR shiftright(r, _bits) = shiftright(get(_runs, i - 1), _bits))""",
-        "_places": "sort_array(transform(_repeated, r -> r & (shiftleft(1L, _bits) - 1)))",
-        "n_repeat_words": """aggregate(transform(_places, (p, i) -> least(3L, coalesce(get(_places, i + 1) - p, 3L))),
+            struct(xxhash64(h, get(_hashes, i + 1), get(_hashes, i + 2)) AS run, i AS place)))""",
+        "_repeated": "filter(_runs, (r, i) -> r.run = get(_runs, i + 1).run OR r.run = get(_runs, i - 1).run)",
+        "_places": "sort_array(_repeated.place)",
+        "n_repeat_words": """aggregate(transform(_places, (p, i) -> cast(least(3, coalesce(get(_places, i + 1) - p, 3)) AS bigint)),
             0L, (total, covered) -> total + covered)""",
     }
     for name, step in steps.items():

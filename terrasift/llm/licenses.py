@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrasift.llm.tables import stored
+from terrasift.llm.tables import beside, stored
 from terrasift.session import read_table
 
 CONTAINED = 80
@@ -96,7 +96,11 @@ def text_key(text: Column) -> Column:
 
 def phrase_places(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add n_words, `places` (where a phrase's words stand, counted in words from 0) and `base_labels`."""
-    found = documents.withColumn("_spaced", spaced(F.col(text)))
+    return beside(documents, text, _placed)
+
+
+def _placed(texts: DataFrame) -> DataFrame:
+    found = texts.withColumn("_spaced", spaced(F.col("text")))
     found = found.withColumn("n_words", F.greatest(F.length("_spaced") - F.length(F.replace("_spaced", F.lit(" "), F.lit(""))) - 1,
                                                    F.lit(0)).cast("bigint"))
     found = found.withColumn("n_words", F.when(F.trim("_spaced") == "", F.lit(0).cast("bigint")).otherwise(F.col("n_words")))

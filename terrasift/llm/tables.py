@@ -24,6 +24,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def beside(documents: DataFrame, text: str, work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """`documents` with the columns that `work` adds to a table of `text` alone.
+
+    Columns that `work` uses on the way so never meet those of the caller. A column of
+    `documents` named as an added one is replaced.
+    """
+    made = work(documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("_row"), F.col(f"`{text}`").alias("text")))
+    added = [c for c in made.columns if c not in ("_row", "text")]
+    taken = {c.lower() for c in added}
+    return made.select(*[F.col("_row")[c].alias(c) for c in documents.columns if c.lower() not in taken], *added)
+
+
 def running_total(df: DataFrame, order: Sequence[str], value: Column, total: str,
                   group: Sequence[str] = ()) -> DataFrame:
     """Add `total`: the sum of `value` over the rows before this one in `order`, within `group`.

@@ -68,6 +68,23 @@ def test_words_are_encoded_alike_in_slices_of_a_batch():
         assert [ids.tolist() for ids in encoder.encode(part)] == expected
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_any_tokenizer_file_gives_the_library_s_ids(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    with open(path) as file:
+        encoder = token_files.WordEncoder(file.read())
+    library = Tokenizer.from_file(path)
+    texts = ["a \\\u058b b", "x\u209e9", "don't stop, it's 12:30", *odd_texts()]  # two code points without a character
+    expected = [library.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.encode(pa.array(texts))] == expected
+
+
+def test_millions_of_distinct_words_repeat_nothing(spark):
+    text = F.expr("array_join(transform(sequence(1, 3000000), i -> concat('w', i)), ' ')")
+    row = cleaning.text_figures(spark.range(1).select(text.alias("text"), F.lit("kept").alias("_words"))).drop("text").first()
+    assert (row.n_words, row.n_repeat_words, row._words) == (3_000_000, 0, "kept")
+
+
 def test_text_figures_equal_a_plain_count(spark):
     texts = odd_texts() + ["same line\nsame line\n\n\nother | $5"]
     columns = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
