@@ -7,11 +7,13 @@ Two texts that share a run of GRAM + WINDOW - 1 letters share a selected hash.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terrasift.session import read_table
+from terrasift.llm.tables import beside
 
 GRAM = 5
 WINDOW = 4
@@ -30,8 +32,16 @@ def winnow(documents: DataFrame, text: str = "text", selected: str = "selected")
     fewer than WINDOW grams one window. A text without any is compared as it is, and a NULL
     or empty text selects nothing.
     """
-    whole = F.lower(F.coalesce(F.col(text), F.lit("")))
-    found = documents.withColumn("_letters", F.regexp_replace(whole, BETWEEN, ""))
+    return beside(documents, text, lambda texts: with_selected(texts, selected))
+
+
+def with_selected(texts: DataFrame, selected: str) -> DataFrame:
+    """`winnow` for a column `text` in a table without columns of the names used on the way here.
+
+    Other columns pass as they are, so Spark knows that the rows are still dealt and sorted as before.
+    """
+    whole = F.lower(F.coalesce("text", F.lit("")))
+    found = texts.withColumn("_letters", F.regexp_replace(whole, BETWEEN, ""))
     found = found.withColumn("_runs", F.regexp_extract_all(
         F.when(F.col("_letters") == "", whole).otherwise(F.col("_letters")), F.lit(RUNS), F.lit(1)))
     # Windows of four hashes are built up by doubling.
@@ -60,9 +70,13 @@ def likeness(left: str, right: str) -> Column:
     return F.when(either == 0, 1.0).otherwise(both / either)
 
 
-def with_next(rows: DataFrame, order: str, columns: dict[str, str]) -> DataFrame:
+def with_next(rows: DataFrame, order: str, columns: dict[str, str],
+              derive: Callable[[DataFrame], DataFrame] = lambda placed: placed) -> DataFrame:
     """Add to each row values of the next row in `order`; the last row gets those of the first.
 
+    `columns` maps each new name to the column it is read from. That may be one that `derive`
+    adds row by row: it is made once a row, after the rows have moved.
+
     Rows are cut into ranges of about equal counts, each range also receives the first
     row of the following one, and the next row is looked up within the range. The order
     column should be unique; rows with NULL there share one range before all others.
@@ -80,7 +94,7 @@ def with_next(rows: DataFrame, order: str, columns: dict[str, str]) -> DataFrame
 
     firsts = sorted(tuple(r) for r in ranged(keys).groupBy("_range").agg(F.min(order)).collect() if r[1] is not None)
     if not firsts:
-        return rows.withColumns({name: F.col(source) for name, source in columns.items()})
+        return derive(rows).withColumns({name: F.col(source) for name, source in columns.items()})
     earlier = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
     # The first row of each range is sent to the range before it too, where it stands last.
     before = F.create_map(*[F.lit(x) for pair in earlier.items() for x in pair])[F.col(order)]
@@ -90,26 +104,6 @@ def with_next(rows: DataFrame, order: str, columns: dict[str, str]) -> DataFrame
         .otherwise(F.array(F.struct(F.col("_range").alias("range"), F.lit(False).alias("guest"))))))
     sent = sent.withColumns({"_range": F.col("_sent.range"), "_guest": F.col("_sent.guest")}).drop("_sent")
     window = Window.partitionBy("_range").orderBy("_guest", order)
-    found = sent.withColumns({name: F.lead(source).over(window) for name, source in columns.items()})
+    placed = derive(sent.repartition("_range").sortWithinPartitions("_range", "_guest", order))
+    found = placed.withColumns({name: F.lead(source).over(window) for name, source in columns.items()})
     return found.where("NOT _guest").drop("_range", "_guest")
-
-
-def corpus_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprint of every document and of an edited copy, whose second half is the next document's start.
-
-    The likeness of the two shows how the fingerprint follows a large edit; the likeness
-    to the next document shows what unrelated texts share.
-    """
-    documents = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    # Selections take more room than their text, so they are made after the rows have moved.
-    pairs = with_next(documents, "doc_id", {"next_text": "text"}).withColumn("n_chars", F.length("text").cast("bigint"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
-                      F.substring("next_text", F.lit(1), half))
-    both = winnow(winnow(pairs, "text", "selected"), "next_text", "next_selected")
-    both = winnow(both.withColumn("edited", edited), "edited", "edited_selected")
-    return both.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       fingerprint("selected").alias("fingerprint"),
-                       fingerprint("edited_selected").alias("edited_fingerprint"),
-                       likeness("selected", "edited_selected").alias("near_edited"),
-                       likeness("selected", "next_selected").alias("near_next"))
