@@ -166,6 +166,22 @@ def cluster_choice(runs: DataFrame) -> DataFrame:
                     (F.col("cores") * F.col("median_t")).alias("core_seconds")))
 
 
+def full_data_forecast(runs: DataFrame) -> DataFrame:
+    """Run time and core hours of each configuration on a whole data set, from its runs on samples.
+
+    The least-squares line of run time over sample fraction is read off at fraction 1. It is
+    NULL where all runs took the same fraction. Copies of one record count once.
+    """
+    timed = with_config(runs.dropDuplicates(RUN_FIELD_NAMES)).where(F.col("t_overall").isNotNull())
+    lines = timed.groupBy("data_path", "config_key").agg(
+        F.count(F.lit(1)).alias("runs"), F.min("sample_fraction").alias("smallest"), F.max("sample_fraction").alias("largest_fraction"),
+        (F.regr_intercept("t_overall", "sample_fraction") + F.regr_slope("t_overall", "sample_fraction")).alias("at_one"),
+        F.any_value(F.col("num_executors").cast("bigint") * F.col("executor_cores")).alias("cores"))
+    forecast = F.when(F.col("smallest") < F.col("largest_fraction"), F.col("at_one"))
+    return lines.select("data_path", "config_key", "runs", "largest_fraction", forecast.alias("forecast_t"),
+                        (forecast * F.col("cores") / 3600).alias("core_hours"))
+
+
 def record_count_stability(runs: DataFrame) -> DataFrame:
     """Runs over the same data root and fraction should load the same number of points."""
     return (runs.where(F.col("record_count").isNotNull())

@@ -27,3 +27,19 @@ levels AS (
     GROUP BY c.cell_x, c.cell_y, c.top_z, c.own_z)
 SELECT cell_x, cell_y, ground_z, top_z, top_z - ground_z AS height FROM levels
 """
+
+CONTEXT_FEATURES = """
+WITH placed AS (
+    SELECT tile_id, split, Classification, xyz[1] AS x, xyz[2] AS y, xyz[3] AS z,
+           floor(xyz[1] / 5)::BIGINT AS cell_x, floor(xyz[2] / 5)::BIGINT AS cell_y
+    FROM lidar_points WHERE xyz[1] IS NOT NULL AND xyz[2] IS NOT NULL AND xyz[3] IS NOT NULL),
+positions AS (SELECT DISTINCT x, y, z, cell_x, cell_y FROM placed),
+occupied AS (SELECT DISTINCT cell_x, cell_y FROM positions),
+sides AS (SELECT unnest([-1, 0, 1]) AS step),
+around AS (
+    SELECT o.cell_x, o.cell_y, count(*) AS neighbours, min(z) AS lowest_z, max(z) AS highest_z, avg(z) AS mean_z
+    FROM occupied o, sides a, sides b, positions p
+    WHERE p.cell_x = o.cell_x + a.step AND p.cell_y = o.cell_y + b.step GROUP BY ALL)
+SELECT tile_id, split, Classification, x, y, z, neighbours, lowest_z, highest_z, mean_z
+FROM placed JOIN around USING (cell_x, cell_y)
+"""

@@ -86,7 +86,19 @@ def run_dashboard_series(spark: SparkSession, root: str, quarantine: str | None
 
     Files that cannot be used are written, with their reason, to a quarantine table.
     """
-    files = files_of(spark, root)
+    return _labelled_series(spark, root, files_of(spark, root), quarantine)
+
+
+def run_folder_series(spark: SparkSession, root: str, folder: str, quarantine: str | None = None) -> DataFrame:
+    """The series of `run_dashboard_series` from the run files in `folder`; display names come from `root`.
+
+    Every file directly in the folder whose name ends in .json, in any case, is read. Those
+    that cannot be used are written, with their reason, to a quarantine table.
+    """
+    return _labelled_series(spark, root, src.read_run_files(spark, folder), quarantine)
+
+
+def _labelled_series(spark: SparkSession, root: str, files: DataFrame, quarantine: str | None) -> DataFrame:
     quarantine = quarantine or os.path.join(work_dir(spark, "dashboard"), "quarantine")
     src.run_quarantine(files).write.mode("append").parquet(quarantine)
     series = ops.metric_series(ops.grid_runs(ops.latest_runs(src.valid_runs(files))))
@@ -122,6 +134,11 @@ def cluster_choice(spark: SparkSession, root: str, folder: str | None = None, qu
     return ops.cluster_choice(src.valid_runs(files))
 
 
+def full_data_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Per data set and configuration, the run time and core hours to expect on all of the data."""
+    return ops.full_data_forecast(valid_of(spark, root))
+
+
 def record_count_stability(spark: SparkSession, root: str) -> DataFrame:
     return ops.record_count_stability(valid_of(spark, root))
 

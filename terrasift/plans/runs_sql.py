@@ -230,3 +230,14 @@ WHERE NOT EXISTS (
   SELECT 1 FROM timed o WHERE o.data_path IS NOT DISTINCT FROM t.data_path AND o.fraction_pct = t.fraction_pct
   AND o.cores <= t.cores AND o.median_t <= t.median_t AND (o.cores < t.cores OR o.median_t < t.median_t))
 """
+
+FULL_DATA_FORECAST = "WITH " + _PARSED + f""",
+distinct_runs AS (SELECT DISTINCT config_key, {_FIELD_LIST} FROM valid WHERE t_overall IS NOT NULL),
+lines AS (
+  SELECT data_path, config_key, count(*) AS runs, max(sample_fraction) AS largest_fraction,
+         CASE WHEN count(DISTINCT sample_fraction) > 1
+              THEN regr_intercept(t_overall, sample_fraction) + regr_slope(t_overall, sample_fraction) END AS forecast_t,
+         any_value(num_executors::BIGINT * executor_cores) AS cores
+  FROM distinct_runs GROUP BY data_path, config_key)
+SELECT data_path, config_key, runs, largest_fraction, forecast_t, forecast_t * cores / 3600 AS core_hours FROM lines
+"""

@@ -8,13 +8,17 @@ read one by one, so a field of an odd type never spoils the others.
 
 from __future__ import annotations
 
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrasift.schema import CONFIG_FIELDS, RUN_FIELD_NAMES, RUN_FIELDS
+from terrasift.session import work_dir
 
 RUN_TABLE_COLUMNS = ["file_name"] + RUN_FIELD_NAMES
+COPIED = "copy-"  # put before names that Spark would skip
 
 
 def run_table_schema() -> T.StructType:
@@ -23,12 +27,34 @@ def run_table_schema() -> T.StructType:
                         + [T.StructField(n, t) for n, t in RUN_FIELDS])
 
 
-def read_run_files(spark: SparkSession, folder: str, pattern: str = "*.json") -> DataFrame:
-    """(file_name, body, written_at) for every file in `folder` matching `pattern`."""
-    return (spark.read.option("wholetext", True).option("pathGlobFilter", pattern).text(folder)
-            .select(F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file_name"),
-                    F.col("value").alias("body"),
-                    F.col("_metadata.file_modification_time").alias("written_at")))
+def read_run_files(spark: SparkSession, folder: str, pattern: str = "*.[jJ][sS][oO][nN]") -> DataFrame:
+    """(file_name, body, written_at) for every file directly in `folder` whose name matches `pattern`.
+
+    Files in subfolders, such as a saved model, are left out. Spark skips names that begin
+    with a dot or an underscore, so those few files are first copied to the shared folder
+    under names that it reads.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    files, path = jvm.org.apache.hadoop.fs.FileUtil, jvm.org.apache.hadoop.fs.Path
+    home, copies = path(folder), path(work_dir(spark, "run-files"))
+    source, target = home.getFileSystem(conf), copies.getFileSystem(conf)
+    target.mkdirs(copies)
+    for status in source.globStatus(path(home, "[._]*")) or []:
+        name = status.getPath().getName()
+        if status.isFile() and fnmatchcase(name, pattern) and not (name.startswith("_") and "=" in name):
+            files.copy(source, status.getPath(), target, path(copies, COPIED + name), False, conf)
+    return _files_in(spark, home, pattern).unionByName(
+        _files_in(spark, copies, COPIED + pattern).withColumn("file_name", F.expr(f"substr(file_name, {len(COPIED) + 1})")))
+
+
+def _files_in(spark: SparkSession, folder, pattern: str) -> DataFrame:
+    # Spark gives file paths percent-encoded, and a plus sign as it is.
+    whole = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    inside = folder.toUri().getPath().rstrip("/") + "/"
+    name = F.substring(whole, F.instr(whole, F.lit(inside)) + len(inside), F.length(whole))
+    rows = spark.read.text(folder.toString(), wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return (rows.select(name.alias("file_name"), F.col("value").alias("body"), F.col("_metadata.file_modification_time").alias("written_at"))
+            .where(~F.contains("file_name", F.lit("/"))))
 
 
 def parse_runs(files: DataFrame) -> DataFrame:
