@@ -47,9 +47,9 @@ def with_selected(texts: DataFrame, selected: str) -> DataFrame:
     # Windows of four hashes are built up by doubling.
     steps = {
         "_hashes": f"transform(_runs, (r, i) -> hash(r) * {PLACES}L + ({PLACES - 1} - i))",
-        "_low_two": "transform(_hashes, (h, i) -> least(h, get(_hashes, i + 1)))",
-        "_low": f"""transform(slice(_low_two, 1, greatest(size(_low_two) - {WINDOW - 1}, least(size(_low_two), 1))),
-            (h, i) -> least(h, get(_low_two, i + 2)))""",
+        "_low_two": "zip_with(_hashes, slice(_hashes, 2, size(_hashes)), (h, after) -> least(h, after))",
+        "_windows": f"greatest(size(_low_two) - {WINDOW - 1}, least(size(_low_two), 1))",
+        "_low": "zip_with(slice(_low_two, 1, _windows), slice(_low_two, 3, _windows), (h, after) -> least(h, after))",
     }
     for name, step in steps.items():
         found = found.withColumn(name, F.expr(step))
@@ -57,9 +57,8 @@ def with_selected(texts: DataFrame, selected: str) -> DataFrame:
 
 
 def fingerprint(selected: str) -> Column:
-    """The selections as text: `<hash in hex>@<position>`, comma-separated."""
-    return F.expr(f"""array_join(transform({selected}, s -> concat(lower(hex(shiftright(s, 31) & 4294967295L)),
-        '@', {PLACES - 1} - (s & {PLACES - 1}))), ',')""")
+    """The selections as text, comma-separated: each is hash * PLACES + (PLACES - 1 - position)."""
+    return F.array_join(F.col(selected).cast("array<string>"), ",")
 
 
 def likeness(left: str, right: str) -> Column:
