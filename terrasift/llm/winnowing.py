@@ -57,8 +57,14 @@ def with_selected(texts: DataFrame, selected: str) -> DataFrame:
 
 
 def fingerprint(selected: str) -> Column:
-    """The selections as text, comma-separated: each is hash * PLACES + (PLACES - 1 - position)."""
-    return F.array_join(F.col(selected).cast("array<string>"), ",")
+    """The selections as text, six base64 characters each: 3 * 2**34 + 4 * hash + 3 - position % 4.
+
+    That tells every position: the first is below `WINDOW`, and no two neighbours are further apart than that.
+    """
+    digits = F.array_join(F.expr(f"transform({selected}, s -> hex(shiftright(s, 31) * {WINDOW} + (s & {WINDOW - 1}) + {3 << 34}L))"), "")
+    # Nine hexadecimal digits each; an odd number of them would be filled up on the left.
+    packed = F.base64(F.unhex(F.concat(digits, F.when(F.size(selected) % 2 == 1, "0").otherwise(""))))
+    return F.replace(packed, F.lit("\r\n"), F.lit(""))  # Spark may break the text into lines
 
 
 def likeness(left: str, right: str) -> Column:

@@ -1,5 +1,6 @@
 """Operators that judge or encode one text at a time, against plain Python versions."""
 
+import base64
 import hashlib
 import os
 import re
@@ -165,6 +166,18 @@ def test_half_of_a_short_text_keeps_some_likeness(spark):
     assert all(0 < row.likeness < 1 for row in alike.collect())
 
 
+def test_fingerprints_hold_each_selection_in_six_characters(spark):
+    found = winnowing.winnow(corpus(spark, odd_texts())).select("selected", winnowing.fingerprint("selected").alias("written"))
+    for row in found.collect():
+        digits = base64.b64decode(row.written).hex()
+        numbers = [int(digits[i:i + 9], 16) - (3 << 34) for i in range(0, 9 * len(row.selected), 9)]
+        at, read = -1, []
+        for number in numbers:
+            at += 1 + (3 - number % 4 - at - 1) % 4
+            read.append((number // 4) * winnowing.PLACES + winnowing.PLACES - 1 - at)
+        assert read == row.selected and len(row.written) <= 6 * len(row.selected) + 2
+
+
 def test_next_row_wraps_around(spark):
     rows = spark.createDataFrame([(i * i * 10**15, str(i)) for i in range(97)], "doc_id bigint, text string")
     got = by_id(winnowing.with_next(rows, "doc_id", {"following": "text"}), "text", "following")
