@@ -18,7 +18,7 @@ import base64
 import codecs
 import os
 from array import array
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -32,8 +32,9 @@ from terrasift.llm.tables import map_texts
 from terrasift.session import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-STATES = 100_000  # transducer states a worker keeps, about 1 KB each; all are dropped and made anew beyond that
-PIECES = 200_000  # encoded pieces of under 64 characters it remembers, likewise, about 200 bytes each
+HEAD = 5  # many pieces begin with the same bytes: so many are read once
+STATES = 250_000  # transducer states a worker keeps, about 0.5 KB each; all are dropped and made anew beyond that
+PIECES = 150_000  # encoded pieces of under 64 characters it remembers, and as many older ones, about 200 bytes each
 
 
 class Vocabulary:
@@ -95,6 +96,27 @@ class Vocabulary:
         return False
 
 
+class Pieces(dict):
+    """Encoded pieces by their text, encoded when first asked for.
+
+    Once `PIECES` are held they become the older ones, and the older ones before them are
+    forgotten. A piece that is asked for again in time stays, so frequent ones are encoded once.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or self.encode(piece.encode("utf-8"))
+        if len(piece) < 64:
+            if len(self) >= PIECES:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes pieces with a transducer whose states are made on demand.
 
@@ -106,80 +128,81 @@ class Encoder:
         self.vocabulary = vocabulary
         self.prefixes = {token[:i] for token in vocabulary.ranks for i in range(1, len(token))}
         self.split = regex.compile(SPLIT)
-        self.pieces: dict[str, bytes] = {}
+        self.pieces = Pieces(self._piece)
         self._restart()
 
     def _restart(self) -> None:
         self.states = [(b"", 0, b"")]
         self.numbers = {self.states[0]: 0}
-        self.steps: dict[int, tuple[int, int, bool]] = {}
+        self.steps: dict[int, tuple[int, bytes, bool]] = {}
+        self.heads: dict[bytes, tuple[int, list[int], list[bytes]]] = {}  # what the first bytes of a piece lead to
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; none for NULL."""
-        found, known = [], self.pieces.get
-        for piece in self.split.findall(text or ""):
-            ids = known(piece)
-            if ids is None:
-                if len(self.pieces) >= PIECES:
-                    self.pieces.clear()
-                ids = self._piece(piece.encode("utf-8"))
-                if len(piece) < 64:
-                    self.pieces[piece] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
+        return np.frombuffer(b"".join(map(self.pieces.__getitem__, self.split.findall(text or ""))), np.int32)
 
     def _piece(self, piece: bytes) -> bytes:
-        whole = self.vocabulary.ranks.get(piece)
-        if whole is not None:
-            return np.int32(whole).tobytes()
-        state, ids, waiting, known = 0, [], [], self.steps.get
-        for byte in piece[:-1]:
-            step = known(state << 8 | byte)
-            state, last, settled = step or self._step(state, byte)
-            waiting.append(last)
-            if settled:
-                ids += self._emitted(waiting)
-                waiting = []
+        ranks = self.vocabulary.ranks
+        if piece in ranks:
+            return array("i", (ranks[piece],)).tobytes()
         # No state is needed after the last byte: most pieces are rare, and end where no other goes on.
-        step = known(state << 8 | piece[-1])
-        waiting.append(step[1] if step else self.vocabulary.ranks[self._last(state, piece[-1:])])
+        head, rest = piece[:-1][:HEAD], piece[HEAD:-1]
+        if head not in self.heads:
+            self.heads[head] = self._read(head, 0, [], [])
+        state, ids, waiting = self._read(rest, *self.heads[head])
+        step = self.steps.get(state << 8 | piece[-1])
+        waiting.append(step[1] if step else self._last(self.states[state], piece[-1:]))
         ids += self._emitted(waiting)
-        if len(self.states) > STATES:
+        if len(self.states) > STATES or len(self.heads) > STATES:
             self._restart()
         return array("i", ids).tobytes()
 
-    def _emitted(self, waiting: list[int]) -> list[int]:
-        """The ids on the path that ends at the last of the waiting places."""
-        ids, end = [], len(waiting)
-        while end > 0:
-            ids.append(waiting[end - 1])
-            end -= len(self.vocabulary.tokens[ids[-1]])
-        return ids[::-1]
+    def _read(self, piece: bytes, state: int, ids: list[int], waiting: list[bytes]) -> tuple[int, list[int], list[bytes]]:
+        """Read on from a state: the next state, the ids emitted so far and the last tokens at the places since."""
+        ids, waiting, known = ids[:], waiting[:], self.steps.get
+        for byte in piece:
+            state, last, settled = known(state << 8 | byte) or self._step(state, byte)
+            waiting.append(last)
+            if settled:
+                ids += self._emitted(waiting)
+                waiting = []
+        return state, ids, waiting
 
-    def _last(self, state: int, byte: bytes) -> bytes:
+    def _emitted(self, waiting: list[bytes]) -> list[int]:
+        """The ids on the path that ends at the last of the waiting places."""
+        ids, at, ranks = [], len(waiting) - 1, self.vocabulary.ranks
+        while at >= 0:
+            token = waiting[at]
+            ids.append(ranks[token])
+            at -= len(token)
+        ids.reverse()
+        return ids
+
+    def _last(self, state: tuple, byte: bytes) -> bytes:
         """The last token of the bytes read up to `state` and one more."""
-        tail, *places = self.states[state]
-        tail += byte
-        for back, left in zip(places[::2], places[1::2]):
-            token = tail[-back - 1:]
-            if token in self.vocabulary.ranks and self.vocabulary.compatible(left, token):
-                return token
-        raise ValueError(f"no token ends with the byte {byte}")
-
-    def _step(self, state: int, byte: int) -> tuple[int, int, bool]:
-        """Make the transition of `state` on `byte`: next state, last token, whether all before is settled."""
-        last = self._last(state, bytes([byte]))
-        tail, *places = self.states[state]
-        tail += bytes([byte])
-        still = []
-        for back, left in zip(places[::2], places[1::2]):
-            if tail[-back - 1:] in self.prefixes:
-                still += back + 1, left
+        ranks, tokens, tail = self.vocabulary.ranks, self.vocabulary.tokens, state[0] + byte
+        for i in range(1, len(state) - 2, 2):
+            token = tail[-state[i] - 1:]
+            if token in ranks and self.vocabulary.compatible(state[i + 1], token):
+                return tokens[ranks[token]]  # the vocabulary's own copy, so that states share it
+        # One place must fit, so the nearest needs no test if no other did.
+        if byte not in ranks:
+            raise ValueError(f"no token ends with the byte {byte}")
+        return tokens[ranks[byte]]
+
+    def _step(self, number: int, byte: int) -> tuple[int, bytes, bool]:
+        """Make the transition of a state on `byte`: next state, last token, whether all before is settled."""
+        state, read = self.states[number], bytes((byte,))
+        last = self._last(state, read)
+        tail, still = state[0] + read, []
+        for i in range(1, len(state), 2):
+            if tail[-state[i] - 1:] in self.prefixes:
+                still += state[i] + 1, state[i + 1]
         rest = tail[-still[0]:] if still else b"", *still, 0, last
-        number = self.numbers.setdefault(rest, len(self.states))
-        if number == len(self.states):
+        after = self.numbers.setdefault(rest, len(self.states))
+        if after == len(self.states):
             self.states.append(rest)
-        step = self.steps[state << 8 | byte] = number, self.vocabulary.ranks[last], not still
+        step = self.steps[number << 8 | byte] = after, last, not still
         return step
 
 

@@ -36,6 +36,21 @@ def test_byte_bpe_equals_the_reference_library_and_decodes_back(spark):
     assert byte_bpe.encode(corpus(spark, []), vocabulary).count() == 0
 
 
+def test_byte_bpe_encodes_frequent_pieces_once_however_many_rare_ones_come_between(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "PIECES", 20)
+    monkeypatch.setattr(byte_bpe, "STATES", 50)
+    with open(byte_bpe.default_vocabulary()) as lines:
+        vocabulary = byte_bpe.Vocabulary(lines.read())
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    asked, encode = Counter(), byte_bpe.Encoder._piece
+    monkeypatch.setattr(byte_bpe.Encoder, "_piece", lambda self, piece: asked.update([piece]) or encode(self, piece))
+    encoder, draw = byte_bpe.Encoder(vocabulary), random.Random(2)
+    for _ in range(300):  # made-up words around a frequent one
+        text = " frequentest ".join("".join(draw.choices(" thingeré", k=12)) for _ in range(3))
+        assert encoder.encode(text).tolist() == library.encode_ordinary(text)
+    assert asked[b" frequentest"] == 1 and sum(asked.values()) > 400
+
+
 def test_token_pairs_are_judged_as_by_merging_them():
     with open(byte_bpe.default_vocabulary()) as lines:
         learned = byte_bpe.Vocabulary(lines.read())
