@@ -69,6 +69,19 @@ def test_tuning_scores_every_training_row_once_a_depth(spark, small, scratch):
     assert mdl.saved_baselines(spark, scratch + "/tuned/model")
 
 
+@pytest.mark.parametrize("job", [models.forest_tuning])
+def test_fits_use_all_cores(spark, small, monkeypatch, job):
+    class Seen(Exception):
+        pass
+
+    def look(rows, **_):
+        raise Seen(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(mdl, "fit_model", look)
+    with pytest.raises(Seen, match=f"^{spark.sparkContext.defaultParallelism}$"):
+        job(spark, small)
+
+
 def test_tuning_needs_three_tiles(spark, scratch):
     write_tables(spark, scratch, points=[point(t, "train", [1.0, 1.0, 1.0], 2) for t in (1, 2, 2)])
     with pytest.raises(ValueError, match="tiles"):

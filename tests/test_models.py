@@ -49,6 +49,20 @@ def test_fitted_scales_are_sample_deviations(spark, small):
         assert math.isclose(scales[name], stats[name], rel_tol=1e-9, abs_tol=1e-12)
 
 
+def test_a_fit_does_not_depend_on_the_order_of_its_rows(spark, small):
+    rows = training.whole_features(spark, small).where("split = 'train'").coalesce(1)
+    one, other = (mdl.fit_model(rows.sortWithinPartitions(order), num_trees=3, max_depth=4) for order in (F.col("x"), F.col("x").desc()))
+    assert mdl.forest_of(one).toDebugString.split("\n", 1)[1] == mdl.forest_of(other).toDebugString.split("\n", 1)[1]
+
+
+def test_training_rows_are_dealt_evenly_to_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 10_000, 1, 1).select(F.col("id").alias(LABEL))
+    for count, parts in ((10_000, cores), (cores * mdl.SPREAD_ROWS + 1, 2 * cores)):
+        held = mdl.spread(rows, count).groupBy(F.spark_partition_id()).count().collect()
+        assert len(held) == parts and max(r["count"] for r in held) - min(r["count"] for r in held) <= 1
+
+
 def test_scaled_features_divide_by_deviation(spark, small):
     stats = [r["stddev"] for r in points.feature_stats(spark, small).orderBy("position").collect()]
     raw = points.feature_vectors(spark, small).where(F.col("split") == "train").select("features").collect()
