@@ -69,7 +69,7 @@ def test_tuning_scores_every_training_row_once_a_depth(spark, small, scratch):
     assert mdl.saved_baselines(spark, scratch + "/tuned/model")
 
 
-@pytest.mark.parametrize("job", [models.forest_tuning])
+@pytest.mark.parametrize("job", [models.forest_tuning, models.context_training])
 def test_fits_use_all_cores(spark, small, monkeypatch, job):
     class Seen(Exception):
         pass
